@@ -57,13 +57,14 @@ def collect_coefficients(coefs: DataFrame) -> dict[int, dict[str, float]]:
 
 
 def linear_score(coefs: DataFrame | dict[int, dict[str, float]],
-                 cohort: Column = F.col("cohort")) -> Column:
+                 cohort: Column | None = None) -> Column:
     """Sum of coefficient x term value of the row's cohort model.
 
     ``intercept`` multiplies 1.  NULL when a used term is NULL or the cohort
     has no coefficients.
     """
     table = coefs if isinstance(coefs, dict) else collect_coefficients(coefs)
+    cohort = F.col("cohort") if cohort is None else cohort
     terms = sorted({t for model in table.values() for t in model})
     raw = F.lit(0.0)
     for term in terms:
