@@ -63,3 +63,39 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of the job ``name``."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs that run Python on executors (grouped pandas functions) reference
+    this package's functions.  The package is zipped into the shared folder
+    (or a driver-side folder when that is not a local path) and registered
+    with ``addPyFile``, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import zipfile
+    from pathlib import Path
+
+    import lendscope
+
+    root = Path(lendscope.__file__).resolve().parent
+    base = shared_dir(spark)
+    folder = base if "://" not in base or base.startswith("file:") else tempfile.mkdtemp()
+    folder = folder.replace("file://", "").replace("file:", "")
+    target = Path(folder) / "_packages" / app
+    target.mkdir(parents=True, exist_ok=True)
+    archive = target / "lendscope.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(root.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, os.path.join("lendscope", path.relative_to(root).as_posix()))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(app)
