@@ -82,7 +82,8 @@ def silhouette(assigned: DataFrame, features: list[str] = WOE_FEATURES,
     Returns one row ``(silhouette, n_borrowers, n_cohorts)``.
     """
     spark = assigned.sparkSession
-    pts = weighted_points(assigned.select(cohort, *features), features, [cohort]).cache()
+    pts = weighted_points(assigned.select(cohort, *features), features, [cohort]) \
+        .withColumnRenamed("w", "_w").cache()
     n_distinct = pts.count()
     if n_distinct > max_distinct:
         pts.unpersist()
@@ -90,37 +91,37 @@ def silhouette(assigned: DataFrame, features: list[str] = WOE_FEATURES,
                          f"{max_distinct}")
     cohort_ids = [r[0] for r in pts.select(cohort).distinct().collect()]
     if len(cohort_ids) < 2:
-        total = pts.agg(F.sum("w")).first()[0] or 0
+        total = pts.agg(F.sum("_w")).first()[0] or 0
         pts.unpersist()
         return spark.createDataFrame([(None, int(total), len(cohort_ids))],
                                      "silhouette double, n_borrowers bigint, n_cohorts int")
-    members = pts.groupBy(F.col(cohort).alias("other")).agg(
-        F.collect_list(F.struct(*[F.col(f).alias(f"m{i}") for i, f in enumerate(features)],
-                                F.col("w").alias("mw"))).alias("members"),
-        F.sum("w").alias("size"))
-    pairs = (pts.withColumn("other", F.explode(F.array(*[F.lit(c) for c in cohort_ids])))
-                .join(F.broadcast(members), "other"))
+    members = pts.groupBy(F.col(cohort).alias("_other")).agg(
+        F.collect_list(F.struct(*[F.col(f).alias(f"_m{i}") for i, f in enumerate(features)],
+                                F.col("_w").alias("_mw"))).alias("_members"),
+        F.sum("_w").alias("_size"))
+    pairs = (pts.withColumn("_other", F.explode(F.array(*[F.lit(c) for c in cohort_ids])))
+                .join(F.broadcast(members), "_other"))
 
     def dist(m):
-        sq = sum((m[f"m{i}"] - F.col(f)) * (m[f"m{i}"] - F.col(f)) for i, f in enumerate(features))
-        return m["mw"] * F.sqrt(sq)
-
-    total = F.aggregate("members", F.lit(0.0), lambda acc, m: acc + dist(m))
-    own = F.col(cohort) == F.col("other")
-    scored = pairs.select(cohort, *features, "w", own.alias("own"), "size",
-                          total.alias("dsum"))
-    per_point = scored.groupBy(cohort, *features, "w").agg(
-        F.max(F.when(F.col("own"), F.col("size"))).alias("own_size"),
-        F.max(F.when(F.col("own"), F.col("dsum"))).alias("own_dsum"),
-        F.min(F.when(~F.col("own"), F.col("dsum") / F.col("size"))).alias("b"))
-    a = F.col("own_dsum") / (F.col("own_size") - 1)
-    mx = F.greatest(a, F.col("b"))
-    s = (F.when(F.col("own_size") <= 1, F.lit(0.0))
+        sq = sum((m[f"_m{i}"] - F.col(f)) * (m[f"_m{i}"] - F.col(f)) for i, f in enumerate(features))
+        return m["_mw"] * F.sqrt(sq)
+
+    total = F.aggregate("_members", F.lit(0.0), lambda acc, m: acc + dist(m))
+    own = F.col(cohort) == F.col("_other")
+    scored = pairs.select(cohort, *features, "_w", own.alias("_own"), "_size",
+                          total.alias("_dsum"))
+    per_point = scored.groupBy(cohort, *features, "_w").agg(
+        F.max(F.when(F.col("_own"), F.col("_size"))).alias("_own_size"),
+        F.max(F.when(F.col("_own"), F.col("_dsum"))).alias("_own_dsum"),
+        F.min(F.when(~F.col("_own"), F.col("_dsum") / F.col("_size"))).alias("_b"))
+    a = F.col("_own_dsum") / (F.col("_own_size") - 1)
+    mx = F.greatest(a, F.col("_b"))
+    s = (F.when(F.col("_own_size") <= 1, F.lit(0.0))
           .when(mx == 0, F.lit(0.0))
-          .otherwise((F.col("b") - a) / mx))
+          .otherwise((F.col("_b") - a) / mx))
     result = per_point.agg(
-        (F.sum(F.col("w") * s) / F.sum("w")).alias("silhouette"),
-        F.sum("w").cast("long").alias("n_borrowers"),
+        (F.sum(F.col("_w") * s) / F.sum("_w")).alias("silhouette"),
+        F.sum("_w").cast("long").alias("n_borrowers"),
         F.lit(len(cohort_ids)).cast("int").alias("n_cohorts"))
     return result
 
