@@ -25,7 +25,9 @@ def feed_as_of(spark: SparkSession, data_dir: str):
 
 
 def _baseline(spark, data_dir):
-    w = common.latest_woe(spark, data_dir)
+    # W feeds several actions (live-window size and cut, edges, shares):
+    # compute it once.
+    w = session.materialize(common.latest_woe(spark, data_dir))
     return w, monitoring.baseline_distribution(w, common.WOE_COLUMNS)
 
 
@@ -38,7 +40,8 @@ def baseline_distribution(spark: SparkSession, data_dir: str,
 
 
 def live_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.live_window(common.panel(spark, data_dir).select("entity_id"))
+    ids = session.materialize(common.panel(spark, data_dir).select("entity_id").distinct())
+    return monitoring.live_window(ids)
 
 
 def _live(spark, data_dir):

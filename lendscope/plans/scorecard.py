@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import session
+from lendscope.functions import scores
 from lendscope.operators import binning, cohorts, dynamics, quantiles, scoring, snapshot
 from lendscope.operators.evaluation import roc_auc as auc_table
 from lendscope.plans import common
@@ -214,9 +215,10 @@ def artifact_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC of the stored scorecard's probabilities against observed defaults."""
     table = model_table(spark, data_dir)
-    scored = scoring.score_by_cohort(table, read_table(spark, data_dir, "cohort_coefs")) \
-        .join(table.select("entity_id", "target"), "entity_id")
-    return auc_table(scored.where(F.col("pd").isNotNull()), "pd", "target")
+    pd_col = scores.clip_probability(scoring.linear_score(read_table(spark, data_dir,
+                                                                     "cohort_coefs")))
+    scored = table.select("entity_id", "target", pd_col.alias("pd")).where(F.col("pd").isNotNull())
+    return auc_table(session.materialize(scored), "pd", "target")
 
 
 def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "lendscope",
@@ -99,3 +99,13 @@ def ship_package(spark: SparkSession) -> None:
                 zf.write(path, os.path.join("lendscope", path.relative_to(root).as_posix()))
     sc.addPyFile(str(archive))
     _SHIPPED.add(app)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder and return the checkpointed copy.
+
+    Used where a job runs several actions over one intermediate table: the
+    table is computed once, survives executor loss, and its lineage is cut.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
