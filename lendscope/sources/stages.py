@@ -11,7 +11,6 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendscope import schemas
 
@@ -23,8 +22,10 @@ def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
         writer.option("header", True).csv(path)
         return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
     if fmt == "json":
-        writer.json(path)
-        return df.sparkSession.read.schema(df.schema).json(path)
+        # Keep microseconds: the default JSON timestamp format stops at milliseconds.
+        ts = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+        writer.option("timestampFormat", ts).json(path)
+        return df.sparkSession.read.schema(df.schema).option("timestampFormat", ts).json(path)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -78,5 +79,3 @@ def load_part(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{name}")
 
 
-def with_run_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("written_at", F.current_timestamp())
