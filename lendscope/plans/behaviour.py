@@ -52,7 +52,8 @@ def obligation_kind_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def debt_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instalments due over income for every clean-panel month."""
     monthly = obligation_source.monthly_obligations(clean_obligations(spark, data_dir))
-    return obligation_source.debt_burden(common.panel(spark, data_dir), monthly)
+    return obligation_source.debt_burden(common.panel(spark, data_dir, ["monthly_income"]),
+                                         monthly)
 
 
 def foresight(spark: SparkSession, data_dir: str, psi1: float = FORESIGHT_PSI1,
@@ -63,7 +64,7 @@ def foresight(spark: SparkSession, data_dir: str, psi1: float = FORESIGHT_PSI1,
     the rise in spending over the previous month, as a share of income
     (impulse spending).  Months without income contribute no drive.
     """
-    p = common.panel(spark, data_dir)
+    p = common.panel(spark, data_dir, ["monthly_income", "spend"])
     w = Window.partitionBy("entity_id").orderBy("month_offset")
     income = F.col("monthly_income")
     valid = income.isNotNull() & (income > 0)
@@ -84,7 +85,7 @@ def peer_contagion(spark: SparkSession, data_dir: str, nu: float = CONTAGION_NU)
     days past due; region-months are aggregated map-side, so a large region
     does not concentrate work.
     """
-    p = common.panel(spark, data_dir)
+    p = common.panel(spark, data_dir, ["region_code", "days_past_due"])
     peers = p.groupBy("region_code", "month_offset").agg(
         F.avg(F.when(F.col("days_past_due") > 0, 1.0).otherwise(0.0)).alias("peer"))
     rows = p.select("entity_id", "month_offset", "region_code").join(
@@ -101,7 +102,8 @@ def financial_fatigue(spark: SparkSession, data_dir: str, theta1: float = FATIGU
     month's; a recovery is the first later month whose income is back at the
     pre-shock level, relieving theta2 / t_r with t_r the months it took.
     """
-    p = common.panel(spark, data_dir).select("entity_id", "month_offset", "monthly_income")
+    p = common.panel(spark, data_dir, ["monthly_income"]).select(
+        "entity_id", "month_offset", "monthly_income")
     w = Window.partitionBy("entity_id").orderBy("month_offset")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     inc, prev = F.col("monthly_income"), F.lag("monthly_income").over(w)
@@ -158,7 +160,7 @@ def composite_state(spark: SparkSession, data_dir: str,
 
 def region_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrowers, defaults, default rate and mean scorecard pd per region."""
-    snap = snapshot.latest_snapshot(common.panel(spark, data_dir)).select(
+    snap = snapshot.latest_snapshot(common.panel(spark, data_dir, ["region_code"])).select(
         "entity_id", "region_code", "target")
     scored = snap.join(portfolio_scores(spark, data_dir).select("entity_id", "pd"), "entity_id",
                        "left")
@@ -185,7 +187,7 @@ def approx_distinct_borrowers(spark: SparkSession, data_dir: str, rsd: float = 0
 
 def region_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch median and 90th percentile of the credit score per region."""
-    snap = snapshot.latest_snapshot(common.panel(spark, data_dir)).select(
+    snap = snapshot.latest_snapshot(common.panel(spark, data_dir, ["region_code"])).select(
         "entity_id", "region_code")
     scores = portfolio_scores(spark, data_dir).select("entity_id", "credit_score") \
         .where(F.col("credit_score").isNotNull())

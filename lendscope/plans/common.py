@@ -13,9 +13,9 @@ SCORECARD_FEATURES = ["balance", "region_code", "utilization", "days_past_due"]
 WOE_COLUMNS = [f"woe_{f}" for f in SCORECARD_FEATURES]
 
 
-def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel P of the borrower feed."""
-    return clean_panel(read_table(spark, data_dir, "borrower_months"))
+def panel(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The clean panel P of the borrower feed (optionally only some columns)."""
+    return clean_panel(read_table(spark, data_dir, "borrower_months"), columns)
 
 
 def bins(spark: SparkSession, data_dir: str) -> dict[str, list[binning.Bin]]:
@@ -36,7 +36,7 @@ def encode(p: DataFrame, table: dict[str, list[binning.Bin]], keep: list[str]) -
 def cohorted_panel(spark: SparkSession, data_dir: str,
                    keep: tuple[str, ...] = ("entity_id", "month_offset", "target")) -> DataFrame:
     """P rows with the stored scorecard's WoE columns and nearest cohort."""
-    p = panel(spark, data_dir)
+    p = panel(spark, data_dir, list(keep) + SCORECARD_FEATURES)
     woe = encode(p, bins(spark, data_dir), list(keep))
     return cohorts.assign_cohort(woe, centres(spark, data_dir), WOE_COLUMNS)
 
@@ -44,6 +44,6 @@ def cohorted_panel(spark: SparkSession, data_dir: str,
 def latest_woe(spark: SparkSession, data_dir: str) -> DataFrame:
     """W: one row per borrower with the WoE values of its latest P row."""
     from lendscope.operators.snapshot import latest_snapshot
-    p = panel(spark, data_dir)
+    p = panel(spark, data_dir, ["entity_id", "month_offset", "target", *SCORECARD_FEATURES])
     snap = latest_snapshot(p)
     return encode(snap, bins(spark, data_dir), ["entity_id", "month_offset", "target"])

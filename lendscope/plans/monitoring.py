@@ -40,7 +40,8 @@ def baseline_distribution(spark: SparkSession, data_dir: str,
 
 
 def live_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    ids = session.materialize(common.panel(spark, data_dir).select("entity_id").distinct())
+    ids = session.materialize(common.panel(spark, data_dir, ["entity_id"]).select("entity_id")
+                               .distinct())
     return monitoring.live_window(ids)
 
 

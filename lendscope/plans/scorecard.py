@@ -49,7 +49,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def woe_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored-scorecard WoE of the four scorecard features on every panel month."""
-    p = common.panel(spark, data_dir)
+    p = common.panel(spark, data_dir, ["target", *common.SCORECARD_FEATURES])
     return common.encode(p, common.bins(spark, data_dir), ["entity_id", "month_offset", "target"])
 
 
@@ -63,7 +63,8 @@ def write_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def binning_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, event rate, WoE and IV per stored bin on the snapshot."""
-    snap = snapshot.latest_snapshot(common.panel(spark, data_dir))
+    snap = snapshot.latest_snapshot(
+        common.panel(spark, data_dir, ["target", *common.SCORECARD_FEATURES]))
     return binning.binning_table(snap, read_table(spark, data_dir, "scorecard_bins"))
 
 
@@ -104,7 +105,8 @@ def attach_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohorted panel with the two raw driver signals joined back."""
     cohorted = common.cohorted_panel(spark, data_dir).select("entity_id", "month_offset",
                                                              "cohort")
-    return snapshot.attach_signals(cohorted, common.panel(spark, data_dir))
+    signals = common.panel(spark, data_dir, ["income_volatility", "recovery_rate"])
+    return snapshot.attach_signals(cohorted, signals)
 
 
 def _cohorted_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +184,8 @@ def portfolio_scores(spark: SparkSession, data_dir: str, card: stages.Scorecard
         centroids=read_table(spark, data_dir, "cohort_centroids"),
         dynamics=read_table(spark, data_dir, "cohort_dynamics"),
         coefs=read_table(spark, data_dir, "cohort_coefs"))
-    p = common.panel(spark, data_dir)
+    keep = ["entity_id", "month_offset", "target", "income_volatility", "recovery_rate"]
+    p = common.panel(spark, data_dir, keep + common.SCORECARD_FEATURES)
     encoded = common.encode(p, binning.collect_bins(card.bins),
                             ["entity_id", "month_offset", "target", "income_volatility",
                              "recovery_rate"])
@@ -229,10 +232,10 @@ def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def long_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot.long_histories(common.panel(spark, data_dir), 15)
+    return snapshot.long_histories(common.panel(spark, data_dir, ["entity_id"]), 15)
 
 
 def sample_entities(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42
                     ) -> DataFrame:
-    pool = snapshot.long_histories(common.panel(spark, data_dir), 15)
+    pool = snapshot.long_histories(common.panel(spark, data_dir, ["entity_id"]), 15)
     return snapshot.sample_entities(pool, n, seed)

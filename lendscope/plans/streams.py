@@ -68,4 +68,4 @@ def stream_debt_burden(spark: SparkSession, data_dir: str, out_dir: str | None =
     path, glob = _source(data_dir, "obligations")
     stream = feed.read_feed(spark, path, schemas.OBLIGATIONS, glob, max_files_per_trigger)
     feed.run([burden.monthly_totals_query(stream, f"{out}/log", f"{out}/checkpoint")])
-    return burden.read_burden(spark, f"{out}/log", common.panel(spark, data_dir))
+    return burden.read_burden(spark, f"{out}/log", common.panel(spark, data_dir, ["monthly_income"]))
