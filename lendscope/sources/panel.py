@@ -69,16 +69,16 @@ def latest_version(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
 def clean_panel(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The clean panel P: valid rows, NaN as NULL, one row per borrower-month.
 
-    ``columns`` limits the result to the key, the version-ordering columns and
-    the named columns, so the Parquet scan reads only those.  The surviving
-    version is the same (latest load, then balance, utilization and spend);
-    only rows tied on all of these may resolve differently between column
-    subsets.
+    The surviving version is chosen on the whole row (latest load, then
+    balance, utilization and spend, then the remaining columns), so every job
+    sees the same panel.  ``columns`` only narrows what is returned.
     """
-    wanted = PANEL_COLUMNS if columns is None else [
-        c for c in PANEL_COLUMNS if c in set(KEY + ["target"] + VERSION_ORDER + list(columns))]
-    valid, _ = split_valid(raw.select(*wanted))
-    return latest_version(nan_to_null(valid), KEY, VERSION_ORDER)
+    valid, _ = split_valid(raw.select(*PANEL_COLUMNS))
+    clean = latest_version(nan_to_null(valid), KEY, VERSION_ORDER)
+    if columns is None:
+        return clean
+    wanted = set(KEY + list(columns))
+    return clean.select(*[c for c in PANEL_COLUMNS if c in wanted])
 
 
 def dedup_counts(raw: DataFrame) -> DataFrame:
