@@ -160,7 +160,8 @@ def composite_state(spark: SparkSession, data_dir: str,
 
 def region_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrowers, defaults, default rate and mean scorecard pd per region."""
-    snap = snapshot.latest_snapshot(common.panel(spark, data_dir, ["region_code"])).select(
+    snap = snapshot.latest_snapshot(
+        common.panel(spark, data_dir, ["region_code", "target"])).select(
         "entity_id", "region_code", "target")
     scored = snap.join(portfolio_scores(spark, data_dir).select("entity_id", "pd"), "entity_id",
                        "left")
