@@ -28,7 +28,8 @@ N_ALPHAS = 100
 ALPHA_RANGE = 1e-3
 INNER_FOLDS = 5
 MIN_ROWS = 5
-CD_TOL = 1e-13
+CD_TOL = 1e-13       # final refit: tight enough for the optimality conditions
+PATH_TOL = 1e-9      # penalty path of the inner folds: only their errors are compared
 CD_MAX_ITER = 100_000
 ALL_FOLDS = -1  # "fold" of the model fitted on all rows
 
@@ -116,7 +117,7 @@ def fit_path(train: Moments, alphas: np.ndarray) -> list[tuple[np.ndarray, float
     w = np.zeros(len(cov))
     out = []
     for a in alphas:
-        w = coordinate_descent(gram, cov, a, w0=w)
+        w = coordinate_descent(gram, cov, a, w0=w, tol=PATH_TOL)
         out.append((w.copy(), my - mx @ w))
     return out
 

@@ -95,3 +95,21 @@ def drift_monitor(spark: SparkSession, data_dir: str, live_auc: float | None = N
     when = as_of if as_of is not None else feed_as_of(spark, data_dir)
     trigger = monitoring.retrain_trigger(report, live_auc, when)
     return stages.write_stage(trigger, f"{out}/trigger", fmt="json")
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI of the portfolio credit score between all borrowers and the live window.
+
+    The baseline is the ten-bin equal-width histogram of every borrower's
+    stored-scorecard credit score; the live shares are those of the live
+    window (the highest ids) on the same edges.
+    """
+    from lendscope.plans.scorecard import portfolio_scores
+    scored = session.materialize(portfolio_scores(spark, data_dir)
+                                 .select("entity_id", F.col("credit_score").cast("double")
+                                         .alias("credit_score")))
+    base = monitoring.baseline_distribution(scored, ["credit_score"])
+    ids = monitoring.live_window(scored.select("entity_id"))
+    live = monitoring.live_distribution(scored.join(ids, "entity_id", "left_semi"), base,
+                                        ["credit_score"])
+    return monitoring.psi_report(base, live)

@@ -239,3 +239,22 @@ def sample_entities(spark: SparkSession, data_dir: str, n: int = 1000, seed: int
                     ) -> DataFrame:
     pool = snapshot.long_histories(common.panel(spark, data_dir, ["entity_id"]), 15)
     return snapshot.sample_entities(pool, n, seed)
+
+
+def cohort_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-month cohort transitions under the stored centres.
+
+    For consecutive panel months of one borrower, counts moves from cohort
+    ``from_cohort`` to ``to_cohort`` (staying counts too) and each move's share
+    of all moves out of ``from_cohort``.  The window is per borrower (bounded
+    by the months on the panel); the transition counts aggregate map-side.
+    """
+    from pyspark.sql import Window
+    cohorted = common.cohorted_panel(spark, data_dir).select("entity_id", "month_offset", "cohort")
+    w = Window.partitionBy("entity_id").orderBy("month_offset")
+    moves = cohorted.select(F.lag("cohort").over(w).alias("from_cohort"),
+                            F.col("cohort").alias("to_cohort")) \
+                    .where(F.col("from_cohort").isNotNull())
+    counts = moves.groupBy("from_cohort", "to_cohort").agg(F.count(F.lit(1)).alias("moves"))
+    out_of = Window.partitionBy("from_cohort")
+    return counts.withColumn("share", F.col("moves") / F.sum("moves").over(out_of))
