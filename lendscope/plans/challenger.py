@@ -54,9 +54,11 @@ def boosted_out_of_fold(spark: SparkSession, data_dir: str, out_dir: str | None
     return oof.select("entity_id", "fold", "pd")
 
 
-def final_model(spark: SparkSession, data_dir: str, path: str) -> GBTClassificationModel:
+def final_model(spark: SparkSession, data_dir: str, path: str,
+                prepared: DataFrame | None = None) -> GBTClassificationModel:
     """Fit the final challenger on every borrower's latest row, save it, load it back."""
-    prepared = boosting.prepare(_snapshot(spark, data_dir), FEATURES)
+    if prepared is None:
+        prepared = boosting.prepare(_snapshot(spark, data_dir), FEATURES)
     model = boosting.fit_full(prepared, SEED)
     model.write().overwrite().save(path)
     return GBTClassificationModel.load(path)
@@ -65,8 +67,9 @@ def final_model(spark: SparkSession, data_dir: str, path: str) -> GBTClassificat
 def fit_boosted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """pd of each borrower's latest row from the saved (and reloaded) final model."""
     out = out_dir or session.run_dir(spark, "fit_boosted")
-    model = final_model(spark, data_dir, f"{out}/model")
-    prepared = boosting.prepare(_snapshot(spark, data_dir), FEATURES)
+    # The prepared snapshot is used for fitting and for scoring: compute it once.
+    prepared = session.materialize(boosting.prepare(_snapshot(spark, data_dir), FEATURES))
+    model = final_model(spark, data_dir, f"{out}/model", prepared)
     return boosting.default_probability(model, prepared).select("entity_id", "pd")
 
 
