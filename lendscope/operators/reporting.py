@@ -277,7 +277,8 @@ def monitoring_list(applicants: DataFrame) -> DataFrame:
     return applicants.select(
         "entity_id", F.col("personal.name").alias("name"),
         e["risk_band"].alias("risk_band"),
-        F.format_string("%.2f", pd_pct).alias("pd_percent"),
+        # format_string renders NULL as text, so NULL is kept explicitly.
+        F.when(e["pd"].isNotNull(), F.format_string("%.2f", pd_pct)).alias("pd_percent"),
         F.when(title.isNull() | (title == ""), F.lit(NOT_AVAILABLE)).otherwise(title)
          .alias("occupation"),
         F.when(addr.isNull(), F.lit("Location Not Available"))

@@ -13,7 +13,8 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 FRAGMENTS = {"clean_panel": "_clean_panel", "woe": "_woe", "binning": "_binning",
              "model_table": "_model_table",
-             "latest_entry": "_latest_entry", "items": "_items", "drift": "_drift"}
+             "latest_entry": "_latest_entry", "items": "_items", "drift": "_drift",
+             "rupees": "_rupees"}
 
 
 def _strip_comments(text: str) -> str:
