@@ -24,17 +24,21 @@ def ingest_borrower_months(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Validate the feed, quarantine invalid rows, publish the clean panel.
 
-    Writes ``panel`` (the clean table), ``quarantine`` (invalid rows with a
-    reason) and ``counts`` (re-sends and superseded restatements dropped) and
-    returns the published panel.
+    Writes ``quarantine`` (invalid rows with a reason), ``panel`` (the clean
+    table with per-month ``_copies`` and ``_versions`` audit columns) and
+    ``counts`` (invalid rows, re-sends and superseded restatements dropped),
+    and returns the published panel.  The feed is scanned twice: once for the
+    quarantine, once for the de-duplicating aggregation that also yields the
+    counts.
     """
     out = out_dir or session.run_dir(spark, "ingest_borrower_months")
     raw = read_table(spark, data_dir, "borrower_months")
     _, quarantine = panel_source.split_valid(raw)
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    stages.write_json(panel_source.dedup_counts(raw), f"{out}/counts")
-    clean = panel_source.clean_panel(raw)
-    return stages.write_stage(clean, f"{out}/panel").select(*PANEL_COLUMNS)
+    invalid = spark.read.parquet(f"{out}/quarantine").count()
+    audited = stages.write_stage(panel_source.audited_clean_panel(raw), f"{out}/panel")
+    stages.write_json(panel_source.audit_counts(audited, invalid), f"{out}/counts")
+    return audited.select(*PANEL_COLUMNS)
 
 
 def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,41 @@ def clean_panel(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return clean.select(*[c for c in PANEL_COLUMNS if c in wanted])
 
 
+def audited_clean_panel(raw: DataFrame) -> DataFrame:
+    """The clean panel plus ``_copies`` and ``_versions`` per borrower-month.
+
+    ``_copies`` counts the valid feed rows of the month and ``_versions`` the
+    distinct ones (by a 64-bit hash of the whole cleaned row).  Both come out
+    of the de-duplicating aggregation itself, so the cleaning counts need no
+    further pass over the feed.
+    """
+    valid, _ = split_valid(raw.select(*PANEL_COLUMNS))
+    valid = nan_to_null(valid)
+    rest = [c for c in PANEL_COLUMNS if c not in KEY and c not in VERSION_ORDER]
+    packed = F.struct(*[F.col(c) for c in VERSION_ORDER + rest])
+    row_hash = F.xxhash64(*[F.col(c) for c in PANEL_COLUMNS])
+    picked = valid.groupBy(*KEY).agg(F.max(packed).alias("_v"),
+                                     F.count(F.lit(1)).alias("_copies"),
+                                     F.size(F.collect_set(row_hash)).alias("_versions"))
+    return picked.select(*[F.col(k) for k in KEY],
+                         *[F.col(f"_v.{c}").alias(c) for c in VERSION_ORDER + rest],
+                         "_copies", "_versions") \
+                 .select(*PANEL_COLUMNS, "_copies", "_versions")
+
+
+def audit_counts(audited: DataFrame, invalid_rows: int) -> DataFrame:
+    """Cleaning counts from an audited panel and the number of invalid rows."""
+    totals = audited.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("valid_rows"),
+                         F.coalesce(F.sum("_versions"), F.lit(0)).alias("distinct_rows"),
+                         F.count(F.lit(1)).alias("clean_rows"))
+    return totals.select(
+        (F.col("valid_rows") + F.lit(invalid_rows)).alias("input_rows"),
+        F.lit(invalid_rows).cast("long").alias("invalid_rows"),
+        (F.col("valid_rows") - F.col("distinct_rows")).alias("resent_rows"),
+        (F.col("distinct_rows") - F.col("clean_rows")).alias("superseded_rows"),
+        "clean_rows")
+
+
 def dedup_counts(raw: DataFrame) -> DataFrame:
     """Counts of what cleaning removes: invalid rows, re-sends, restatements.
 

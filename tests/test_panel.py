@@ -83,3 +83,13 @@ def test_attach_signals_rejects_repeated_keys(spark):
                                     "entity_id long, month_offset int, income_volatility double, recovery_rate double")
     with pytest.raises(snapshot.DuplicateKeyError):
         snapshot.attach_signals(cohorted, signals)
+
+
+def test_audit_counts_equal_the_direct_counts(spark):
+    later = T0 + dt.timedelta(days=30)
+    rows = [row(1, -1), row(1, -1), row(1, -1, balance=NAN), row(1, -1, balance=None),
+            row(1, 0, balance=5.0), row(1, 0, balance=9.0, loaded=later), row(2, 0, target=None)]
+    df = frame(spark, rows)
+    invalid = panel.split_valid(df)[1].count()
+    audited = panel.audit_counts(panel.audited_clean_panel(df), invalid).first()
+    assert audited.asDict() == panel.dedup_counts(df).first().asDict()
