@@ -31,22 +31,27 @@ def ingest_applicants(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def latest_risk(spark, data_dir):
+    """Each applicant's latest stored risk entry: month, probability and band."""
     return reporting.latest_risk(_applicants(spark, data_dir))
 
 
 def credit_score(spark, data_dir):
+    """The 300-900 credit score of each applicant's latest probability."""
     return reporting.credit_scores(_applicants(spark, data_dir))
 
 
 def risk_band(spark, data_dir):
+    """Low / Medium / High band of the latest probability; a stored band wins."""
     return reporting.risk_bands(_applicants(spark, data_dir))
 
 
 def risk_timeline(spark, data_dir):
+    """Each applicant's risk history newest first, probability as a percentage."""
     return reporting.risk_timeline(_applicants(spark, data_dir))
 
 
 def trajectory_volatility(spark, data_dir):
+    """Sample standard deviation of each applicant's stored probabilities."""
     return reporting.trajectory_volatility(_applicants(spark, data_dir))
 
 
@@ -67,70 +72,87 @@ def most_volatile(spark, data_dir, n: int = 4):
 
 
 def category_totals(spark, data_dir):
+    """Total and count of spending categories and of portfolio holdings."""
     return reporting.category_totals(_applicants(spark, data_dir))
 
 
 def spending_breakdown(spark, data_dir):
+    """Share, size rank and running share of each spending category."""
     return reporting.spending_breakdown(_applicants(spark, data_dir))
 
 
 def top_category(spark, data_dir):
+    """The largest spending category, first letter upper-cased."""
     return reporting.top_category(_applicants(spark, data_dir))
 
 
 def asset_breakdown(spark, data_dir):
+    """Share, size rank and running share of each portfolio holding."""
     return reporting.asset_breakdown(_applicants(spark, data_dir))
 
 
 def asset_risk(spark, data_dir):
+    """Risk level of every holding from its normalised asset name."""
     return reporting.asset_risk(_applicants(spark, data_dir))
 
 
 def income_ratios(spark, data_dir):
+    """Monthly income, spending share of income and savings rate."""
     return reporting.income_ratios(_applicants(spark, data_dir))
 
 
 def investment_ratio(spark, data_dir):
+    """Stored portfolio value as a percentage of salary, capped at 100."""
     return reporting.investment_ratio(_applicants(spark, data_dir))
 
 
 def employment_indicators(spark, data_dir):
+    """Job stability and income stability percentages."""
     return reporting.employment_indicators(_applicants(spark, data_dir))
 
 
 def personal_details(spark, data_dir):
+    """Labelled personal fields, one row per non-empty field."""
     return reporting.personal_details(_applicants(spark, data_dir))
 
 
 def format_amounts(spark, data_dir):
+    """Salary in full rupees with Indian grouping and as a compact Cr/L/K figure."""
     return reporting.format_amounts(_applicants(spark, data_dir))
 
 
 def monitoring_list(spark, data_dir):
+    """One summary line per applicant with placeholders for missing fields."""
     return reporting.monitoring_list(_applicants(spark, data_dir))
 
 
 def valid_applicants(spark, data_dir):
+    """Applicants carrying every required section."""
     return reporting.valid_applicants(_applicants(spark, data_dir))
 
 
 def has_enhanced_data(spark, data_dir):
+    """Whether each record holds all five optional sections."""
     return reporting.has_enhanced_data(_applicants(spark, data_dir))
 
 
 def fill_defaults(spark, data_dir):
+    """Records with their optional sections merged over the default template."""
     return reporting.fill_defaults(_applicants(spark, data_dir))
 
 
 def impute_spending(spark, data_dir):
+    """Salary-tier spending categories for applicants without real spending."""
     return reporting.impute_spending(_applicants(spark, data_dir))
 
 
 def impute_investments(spark, data_dir):
+    """Salary-tier portfolio, total and profile for applicants without holdings."""
     return reporting.impute_investments(_applicants(spark, data_dir))
 
 
 def latent_preference(spark, data_dir):
+    """Logistic spending preference from discretionary-spending flags."""
     return reporting.latent_preference(_applicants(spark, data_dir))
 
 

@@ -46,6 +46,7 @@ def ingest_obligations(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def obligation_kind_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, borrowers and amounts per normalised loan kind."""
     return obligation_source.kind_totals(clean_obligations(spark, data_dir))
 
 

@@ -40,6 +40,7 @@ def baseline_distribution(spark: SparkSession, data_dir: str,
 
 
 def live_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live monitoring window: the highest borrower ids, at least 1000 or a tenth."""
     ids = session.materialize(common.panel(spark, data_dir, ["entity_id"]).select("entity_id")
                                .distinct())
     return monitoring.live_window(ids)
@@ -53,6 +54,7 @@ def _live(spark, data_dir):
 
 
 def live_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of the live window's WoE values on the baseline's edges."""
     return _live(spark, data_dir)[1]
 
 

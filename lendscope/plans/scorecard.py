@@ -127,20 +127,24 @@ def lag_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, the volatility mean-reversion rate kappa from month-to-month changes."""
     return dynamics.calibrate_volatility(_cohorted_signals(spark, data_dir))
 
 
 def calibrate_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, the recovery decay and inflow rates from month-to-month changes."""
     return dynamics.calibrate_recovery(_cohorted_signals(spark, data_dir))
 
 
 def dynamics_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dynamics row per cohort (kappa, lambda, omega) with lower bounds applied."""
     cohorted = _cohorted_signals(spark, data_dir)
     return dynamics.dynamics_params(dynamics.calibrate_volatility(cohorted),
                                     dynamics.calibrate_recovery(cohorted))
 
 
 def calibrate_lagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, kappa of the lagged volatility equation driven by past income change."""
     return dynamics.calibrate_lagged(_cohorted_signals(spark, data_dir))
 
 
@@ -172,10 +176,12 @@ def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-table rows without missing values (one-month borrowers drop out)."""
     return snapshot.complete_cases(model_table(spark, data_dir))
 
 
 def score_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borrower's cohort model applied to its model-table row, clipped to [0, 1]."""
     return scoring.score_by_cohort(model_table(spark, data_dir),
                                    read_table(spark, data_dir, "cohort_coefs"))
 
@@ -236,11 +242,13 @@ def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def long_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowers with more than 15 clean months: the trajectory pool."""
     return snapshot.long_histories(common.panel(spark, data_dir, ["entity_id"]), 15)
 
 
 def sample_entities(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42
                     ) -> DataFrame:
+    """A seeded sample of up to 1000 long-history borrowers."""
     pool = snapshot.long_histories(common.panel(spark, data_dir, ["entity_id"]), 15)
     return snapshot.sample_entities(pool, n, seed)
 
