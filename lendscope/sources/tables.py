@@ -37,3 +37,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if missing:
         raise MissingInputError(f"table {name!r} at {path} lacks role columns {missing}")
     return spark.read.schema(schema).parquet(path)
+
+
+def read_feed(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read a feed file or folder at ``path`` as table ``name`` with its explicit schema.
+
+    ``fmt`` is ``parquet`` or ``csv`` (headered).  A missing path or a missing
+    role column raises ``MissingInputError``.
+    """
+    schema = schemas.TABLE_SCHEMAS[name]
+    try:
+        if fmt == "csv":
+            header = spark.read.option("header", True).csv(path).columns
+        else:
+            header = spark.read.parquet(path).schema.fieldNames()
+    except AnalysisException as exc:
+        raise MissingInputError(f"input {name!r} not found at {path}") from exc
+    missing = [c for c in schemas.ROLE_COLUMNS.get(name, []) if c not in header]
+    if missing:
+        raise MissingInputError(f"{name!r} at {path} lacks role columns {missing}")
+    if fmt == "csv":
+        return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).parquet(path)

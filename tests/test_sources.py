@@ -67,3 +67,18 @@ def test_boosted_prefix_equals_refit(spark, small_dir):
     assert max(abs(a[k] - b[k]) for k in a) < 1e-12
     assert all(0 <= v <= 1 for v in a.values())
     assert boosting.best_prefix([3, 2, 1, 1.5, 1.2, 1.1], 2) == (3, True)
+
+
+def test_csv_feed_reads_with_the_explicit_schema(spark, small_dir):
+    from lendscope.sources.panel import clean_panel
+    from lendscope.sources.tables import read_feed
+    raw = read_table(spark, small_dir, "borrower_months")
+    path = f"{tempfile.mkdtemp()}/feed"
+    raw.write.option("header", True).csv(path)
+    back = read_feed(spark, path, "borrower_months", "csv")
+    assert back.schema == raw.schema
+    a = sorted(clean_panel(back).collect())
+    b = sorted(clean_panel(raw).collect())
+    assert len(a) == len(b)
+    with pytest.raises(MissingInputError):
+        read_feed(spark, f"{path}-missing", "borrower_months", "csv")
