@@ -63,12 +63,17 @@ def baseline_distribution(df: DataFrame, features: list[str], n_bins: int = N_BI
          .otherwise(F.lit(0.0)).alias("share"))
 
 
-def top_by(df: DataFrame, col: str, n: int, buckets: int = 1000) -> DataFrame:
+MAX_EDGE_SORT = 1_000_000
+
+
+def top_by(df: DataFrame, col: str, n: int, buckets: int = 1000,
+           max_sort: int = MAX_EDGE_SORT) -> DataFrame:
     """Rows holding the ``n`` largest values of the unique column ``col``.
 
     Sketch-based range buckets are counted (a few hundred rows reach the
     driver), whole buckets above the cut are kept, and only the bucket that
-    holds the cut is ordered.
+    holds the cut is ordered; a cut bucket larger than ``max_sort`` rows is
+    split again the same way instead of being sorted in one task.
     """
     if n <= 0:
         return df.limit(0)
@@ -85,9 +90,13 @@ def top_by(df: DataFrame, col: str, n: int, buckets: int = 1000) -> DataFrame:
     if cut is None:
         return df
     bucket, take = cut
+    size = next(count for b, count in counts if b == bucket)
     above = bucketed.where(F.col("_bucket") > bucket).select(col)
-    edge = bucketed.where(F.col("_bucket") == bucket).orderBy(F.col(col).desc()).limit(take) \
-                   .select(col)
+    inside = bucketed.where(F.col("_bucket") == bucket).select(col)
+    if size > max_sort and size < sum(c for _, c in counts):
+        edge = top_by(inside, col, take, buckets, max_sort)
+    else:
+        edge = inside.orderBy(F.col(col).desc()).limit(take)
     return above.unionByName(edge)
 
 

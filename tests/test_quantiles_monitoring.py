@@ -66,3 +66,10 @@ def test_top_by_keeps_the_largest_ids(spark):
     ids = spark.createDataFrame([(i,) for i in range(1, 5001)], "entity_id long")
     got = sorted(r[0] for r in monitoring.top_by(ids, "entity_id", 1234).collect())
     assert got == list(range(5001 - 1234, 5001))
+
+
+def test_top_by_splits_a_large_cut_bucket(spark):
+    ids = spark.createDataFrame([(i,) for i in range(1, 20001)], "entity_id long")
+    got = sorted(r[0] for r in monitoring.top_by(ids, "entity_id", 7777, buckets=4,
+                                                 max_sort=500).collect())
+    assert got == list(range(20001 - 7777, 20001))
