@@ -14,6 +14,8 @@ exactly the model an early-stopped fit would have produced.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -38,12 +40,22 @@ def prepare(df: DataFrame, features: list[str], label: str = "target") -> DataFr
     return assembled.drop(*names).withColumn("_label", F.col(label).cast("double"))
 
 
+ROWS_PER_PARTITION = 500_000
+
+
 def with_class_weight(df: DataFrame, label: str = "_label") -> DataFrame:
-    """Weight positives by negatives / positives (1 when a class is absent)."""
+    """Weight positives by negatives / positives (1 when a class is absent).
+
+    Tree learning runs several jobs per tree, each touching every partition,
+    so the training rows are coalesced to about ``ROWS_PER_PARTITION`` rows
+    per partition: many partitions for a large table, few for a small one.
+    """
     counts = df.agg(F.sum(label).alias("pos"), F.count(F.lit(1)).alias("n")).first()
     pos, n = float(counts["pos"] or 0), float(counts["n"] or 0)
     ratio = (n - pos) / pos if pos > 0 and n > pos else 1.0
-    return df.withColumn("_w", F.when(F.col(label) == 1, F.lit(ratio)).otherwise(F.lit(1.0)))
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    return df.coalesce(parts).withColumn(
+        "_w", F.when(F.col(label) == 1, F.lit(ratio)).otherwise(F.lit(1.0)))
 
 
 def classifier(max_iter: int = MAX_ITER, seed: int = 42) -> GBTClassifier:
