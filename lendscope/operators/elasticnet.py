@@ -83,24 +83,34 @@ class Moments:
 def coordinate_descent(gram: np.ndarray, cov: np.ndarray, alpha: float, rho: float = L1_RATIO,
                        w0: np.ndarray | None = None, tol: float = CD_TOL,
                        max_iter: int = CD_MAX_ITER) -> np.ndarray:
-    """Minimise ``w'Gw/2 - c'w + alpha*rho*|w|_1 + alpha*(1-rho)*|w|^2/2``."""
+    """Minimise ``w'Gw/2 - c'w + alpha*rho*|w|_1 + alpha*(1-rho)*|w|^2/2``.
+
+    Cyclic coordinate descent with soft thresholding.  The problem has one
+    coordinate per model term (a handful), so plain Python floats are faster
+    than NumPy calls per coordinate.
+    """
     p = len(cov)
-    w = np.zeros(p) if w0 is None else w0.copy()
+    g = [list(map(float, row)) for row in np.asarray(gram)]
+    c = [float(v) for v in cov]
+    w = [0.0] * p if w0 is None else [float(v) for v in w0]
     l1, l2 = alpha * rho, alpha * (1 - rho)
-    denom = np.diag(gram) + l2
-    scale = max(1.0, float(np.max(np.abs(cov))) if p else 1.0)
+    denom = [g[j][j] + l2 for j in range(p)]
+    limit = tol * max(1.0, max((abs(v) for v in c), default=1.0))
     for _ in range(max_iter):
         biggest = 0.0
         for j in range(p):
             if denom[j] <= 0:
                 continue
-            r = cov[j] - gram[j] @ w + gram[j, j] * w[j]
-            new = np.sign(r) * max(abs(r) - l1, 0.0) / denom[j]
-            biggest = max(biggest, abs(new - w[j]))
+            row = g[j]
+            r = c[j] - sum(row[k] * w[k] for k in range(p)) + row[j] * w[j]
+            new = (r - l1 if r > l1 else r + l1 if r < -l1 else 0.0) / denom[j]
+            change = abs(new - w[j])
+            if change > biggest:
+                biggest = change
             w[j] = new
-        if biggest <= tol * scale:
+        if biggest <= limit:
             break
-    return w
+    return np.array(w)
 
 
 def alpha_grid(cov: np.ndarray, rho: float = L1_RATIO, n_alphas: int = N_ALPHAS,
