@@ -50,22 +50,23 @@ def obligation_kind_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return obligation_source.kind_totals(clean_obligations(spark, data_dir))
 
 
-def debt_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_burden(spark: SparkSession, data_dir: str, p: DataFrame | None = None) -> DataFrame:
     """Instalments due over income for every clean-panel month."""
     monthly = obligation_source.monthly_obligations(clean_obligations(spark, data_dir))
-    return obligation_source.debt_burden(common.panel(spark, data_dir, ["monthly_income"]),
-                                         monthly)
+    p = common.panel(spark, data_dir, ["monthly_income"]) if p is None else p
+    return obligation_source.debt_burden(p, monthly)
 
 
 def foresight(spark: SparkSession, data_dir: str, psi1: float = FORESIGHT_PSI1,
-              psi2: float = FORESIGHT_PSI2, lam: float = FORESIGHT_LAMBDA) -> DataFrame:
+              psi2: float = FORESIGHT_PSI2, lam: float = FORESIGHT_LAMBDA,
+              p: DataFrame | None = None) -> DataFrame:
     """dF/dt = psi1*C - psi2*U - lambda*F, starting at 0.
 
     C is the share of the month's income not spent (savings commitment); U is
     the rise in spending over the previous month, as a share of income
     (impulse spending).  Months without income contribute no drive.
     """
-    p = common.panel(spark, data_dir, ["monthly_income", "spend"])
+    p = common.panel(spark, data_dir, ["monthly_income", "spend"]) if p is None else p
     w = Window.partitionBy("entity_id").orderBy("month_offset")
     income = F.col("monthly_income")
     valid = income.isNotNull() & (income > 0)
@@ -79,14 +80,15 @@ def foresight(spark: SparkSession, data_dir: str, psi1: float = FORESIGHT_PSI1,
     return final_states(drive, [spec], min_rows=1)
 
 
-def peer_contagion(spark: SparkSession, data_dir: str, nu: float = CONTAGION_NU) -> DataFrame:
+def peer_contagion(spark: SparkSession, data_dir: str, nu: float = CONTAGION_NU,
+                   p: DataFrame | None = None) -> DataFrame:
     """Exposure relaxing toward the region's monthly delinquency rate.
 
     The peer rate is the share of the region's panel rows in that month with
     days past due; region-months are aggregated map-side, so a large region
     does not concentrate work.
     """
-    p = common.panel(spark, data_dir, ["region_code", "days_past_due"])
+    p = common.panel(spark, data_dir, ["region_code", "days_past_due"]) if p is None else p
     peers = p.groupBy("region_code", "month_offset").agg(
         F.avg(F.when(F.col("days_past_due") > 0, 1.0).otherwise(0.0)).alias("peer"))
     rows = p.select("entity_id", "month_offset", "region_code").join(
@@ -96,14 +98,14 @@ def peer_contagion(spark: SparkSession, data_dir: str, nu: float = CONTAGION_NU)
 
 
 def financial_fatigue(spark: SparkSession, data_dir: str, theta1: float = FATIGUE_THETA1,
-                      theta2: float = FATIGUE_THETA2) -> DataFrame:
+                      theta2: float = FATIGUE_THETA2, p: DataFrame | None = None) -> DataFrame:
     """dOmega/dt = theta1*shocks - theta2/t_r, summed as rate x interval.
 
     A shock is a month whose income falls more than 20% below the previous
     month's; a recovery is the first later month whose income is back at the
     pre-shock level, relieving theta2 / t_r with t_r the months it took.
     """
-    p = common.panel(spark, data_dir, ["monthly_income"]).select(
+    p = (common.panel(spark, data_dir, ["monthly_income"]) if p is None else p).select(
         "entity_id", "month_offset", "monthly_income")
     w = Window.partitionBy("entity_id").orderBy("month_offset")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -139,13 +141,15 @@ def composite_state(spark: SparkSession, data_dir: str,
     """
     weights = weights or COMPOSITE_WEIGHTS
     from lendscope.plans.scorecard import state_features
-    states = state_features(spark, data_dir)
-    burden = snapshot.latest_snapshot(debt_burden(spark, data_dir)).select(
+    # Every component starts from the clean panel: compute it once.
+    p = session.materialize(common.panel(spark, data_dir))
+    states = state_features(spark, data_dir, p)
+    burden = snapshot.latest_snapshot(debt_burden(spark, data_dir, p)).select(
         "entity_id", "debt_burden")
     parts = (states.join(burden, "entity_id", "left")
-             .join(foresight(spark, data_dir), "entity_id", "left")
-             .join(peer_contagion(spark, data_dir), "entity_id", "left")
-             .join(financial_fatigue(spark, data_dir), "entity_id", "left")
+             .join(foresight(spark, data_dir, p=p), "entity_id", "left")
+             .join(peer_contagion(spark, data_dir, p=p), "entity_id", "left")
+             .join(financial_fatigue(spark, data_dir, p=p), "entity_id", "left")
              .join(reporting.latent_preference(read_table(spark, data_dir, "applicants"))
                    .select("entity_id", F.col("preference").alias("latent_preference")),
                    "entity_id", "left"))

@@ -34,9 +34,14 @@ def encode(p: DataFrame, table: dict[str, list[binning.Bin]], keep: list[str]) -
 
 
 def cohorted_panel(spark: SparkSession, data_dir: str,
-                   keep: tuple[str, ...] = ("entity_id", "month_offset", "target")) -> DataFrame:
-    """P rows with the stored scorecard's WoE columns and nearest cohort."""
-    p = panel(spark, data_dir, list(keep) + SCORECARD_FEATURES)
+                   keep: tuple[str, ...] = ("entity_id", "month_offset", "target"),
+                   p: DataFrame | None = None) -> DataFrame:
+    """P rows with the stored scorecard's WoE columns and nearest cohort.
+
+    ``p`` is an already computed clean panel to reuse.
+    """
+    if p is None:
+        p = panel(spark, data_dir, list(keep) + SCORECARD_FEATURES)
     woe = encode(p, bins(spark, data_dir), list(keep))
     return cohorts.assign_cohort(woe, centres(spark, data_dir), WOE_COLUMNS)
 

@@ -113,11 +113,12 @@ def attach_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.attach_signals(cohorted, signals)
 
 
-def _cohorted_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _cohorted_signals(spark: SparkSession, data_dir: str, p: DataFrame | None = None
+                      ) -> DataFrame:
     # One pass over P carries the signals with the cohort; no join needed.
     return common.cohorted_panel(
         spark, data_dir, keep=("entity_id", "month_offset", "target", "income_volatility",
-                               "recovery_rate", "monthly_income"))
+                               "recovery_rate", "monthly_income"), p=p)
 
 
 def lag_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,9 +149,10 @@ def calibrate_lagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return dynamics.calibrate_lagged(_cohorted_signals(spark, data_dir))
 
 
-def state_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_features(spark: SparkSession, data_dir: str, p: DataFrame | None = None
+                   ) -> DataFrame:
     """State features per borrower under the stored cohort dynamics."""
-    return dynamics.state_features(_cohorted_signals(spark, data_dir),
+    return dynamics.state_features(_cohorted_signals(spark, data_dir, p),
                                    read_table(spark, data_dir, "cohort_dynamics"))
 
 
