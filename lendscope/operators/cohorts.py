@@ -161,28 +161,30 @@ def centres_table(spark, centres: dict[int, list[float]], features: list[str]) -
 
 
 def select_k(points: DataFrame, ks: range = range(2, 11), features: list[str] = WOE_FEATURES,
-             restarts: int = 10, seed: int = 42) -> tuple[DataFrame, dict[int, list[float]]]:
+             restarts: int = 10, seed: int = 42, parallelism: int = 3
+             ) -> tuple[DataFrame, dict[int, list[float]]]:
     """Silhouette of the best k-means fit for each k; the best k is ``chosen``.
 
-    k values at or above the number of distinct points are skipped.  Returns
+    k values at or above the number of distinct points are skipped.  The fits
+    for different k are independent Spark jobs and run concurrently.  Returns
     the ``(k, silhouette, chosen)`` table and the centres of the chosen k.
     """
     spark = points.sparkSession
     pts = points.select(*features).cache()
     n_distinct = pts.distinct().count()
-    results = []
-    fitted = {}
-    for k in ks:
-        if k >= n_distinct:
-            continue
+    candidates = [k for k in ks if k < n_distinct]
+
+    def evaluate(k):
         centres, _ = fit_kmeans(pts, k, features, restarts, seed)
-        fitted[k] = centres
         score = silhouette(assign_cohort(pts, centres, features), features).first()[0]
-        results.append((k, score))
+        return k, score, centres
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fitted = list(pool.map(evaluate, candidates))
     pts.unpersist()
-    if not results:
+    if not fitted:
         raise ValueError("too few distinct points to form two cohorts")
-    best = max(results, key=lambda t: (t[1] if t[1] is not None else float("-inf"), -t[0]))[0]
-    table = spark.createDataFrame([(k, s, k == best) for k, s in results],
+    best = max(fitted, key=lambda t: (t[1] if t[1] is not None else float("-inf"), -t[0]))[0]
+    table = spark.createDataFrame([(k, s, k == best) for k, s, _ in fitted],
                                   "k int, silhouette double, chosen boolean")
-    return table, fitted[best]
+    return table, next(c for k, _, c in fitted if k == best)

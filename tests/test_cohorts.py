@@ -57,3 +57,14 @@ def test_kmeans_recovers_planted_groups(spark):
     assert list(fitted) == [0, 1, 2]
     assert [list(v) for v in fitted.values()] == sorted(list(v) for v in fitted.values())
     assert cost > 0
+
+
+def test_select_k_finds_the_planted_number_of_groups(spark):
+    rng = np.random.default_rng(4)
+    centres = np.array([[0.0, 0.0], [4.0, 4.0], [0.0, 4.0]])
+    pts = np.vstack([c + rng.normal(scale=0.05, size=(30, 2)) for c in centres])
+    df = spark.createDataFrame([tuple(map(float, p)) for p in pts], "a double, b double")
+    table, chosen = cohorts.select_k(df, range(2, 6), FEATURES, restarts=2, seed=1)
+    rows = {r.k: r for r in table.collect()}
+    assert [k for k, r in rows.items() if r.chosen] == [3] and len(chosen) == 3
+    assert all(-1 <= r.silhouette <= 1 for r in rows.values())
