@@ -43,18 +43,24 @@ def prepare(df: DataFrame, features: list[str], label: str = "target") -> DataFr
 ROWS_PER_PARTITION = 500_000
 
 
-def with_class_weight(df: DataFrame, label: str = "_label") -> DataFrame:
+def with_class_weight(df: DataFrame, label: str = "_label", key: str = "entity_id"
+                      ) -> DataFrame:
     """Weight positives by negatives / positives (1 when a class is absent).
 
     Tree learning runs several jobs per tree, each touching every partition,
-    so the training rows are coalesced to about ``ROWS_PER_PARTITION`` rows
-    per partition: many partitions for a large table, few for a small one.
+    so the training rows get about ``ROWS_PER_PARTITION`` rows per partition:
+    many partitions for a large table, few for a small one.  Rows are hash
+    partitioned and sorted by ``key``, so the layout (and with it MLlib's
+    sampled split candidates) does not depend on upstream shuffle order: the
+    same rows always give the same model.
     """
     counts = df.agg(F.sum(label).alias("pos"), F.count(F.lit(1)).alias("n")).first()
     pos, n = float(counts["pos"] or 0), float(counts["n"] or 0)
     ratio = (n - pos) / pos if pos > 0 and n > pos else 1.0
     parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    return df.coalesce(parts).withColumn(
+    laid_out = (df.repartition(parts, key).sortWithinPartitions(key) if key in df.columns
+                else df.coalesce(parts))
+    return laid_out.withColumn(
         "_w", F.when(F.col(label) == 1, F.lit(ratio)).otherwise(F.lit(1.0)))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from lendscope.schemas import PANEL_COLUMNS
 
 SEED = 42
 N_FOLDS = 5
+FOLD_PARALLELISM = 3
 # Challenger features: every panel column but the key, the label and the load time.
 FEATURES = [c for c in PANEL_COLUMNS if c not in ("entity_id", "target", "loaded_at")]
 
@@ -28,15 +30,19 @@ def out_of_fold_scores(snap: DataFrame, seed: int = SEED) -> DataFrame:
     session.shared_dir(snap.sparkSession)
     folds = evaluation.stratified_folds(snap, N_FOLDS, seed)
     prepared = boosting.prepare(snap.join(folds, "entity_id"), FEATURES).cache()
-    parts = []
-    for k in range(N_FOLDS):
+
+    def fold_scores(k):
         train = prepared.where(F.col("fold") != k)
         valid = prepared.where(F.col("fold") == k)
         model, n_trees = boosting.fit_early_stopped(train, valid, seed=seed)
         scored = boosting.default_probability(model, valid, n_trees)
         # Checkpoint each fold's scores to the shared folder, so the cached
         # input can be released and the lineage of five fits is cut.
-        parts.append(scored.select("entity_id", "fold", "pd", "target").checkpoint())
+        return scored.select("entity_id", "fold", "pd", "target").checkpoint()
+
+    # The folds are independent; their fits run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=FOLD_PARALLELISM) as pool:
+        parts = list(pool.map(fold_scores, range(N_FOLDS)))
     prepared.unpersist()
     out = parts[0]
     for part in parts[1:]:
