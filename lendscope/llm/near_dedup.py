@@ -73,10 +73,10 @@ def dart_signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, n_
         own_doc, own_element, own_weight = doc[rows], element[rows].astype(np.uint64), weight[rows]
         while len(own_doc):
             key = mix(own_element ^ mix(np.full(1, int(low), np.uint64)))
-            d, w, rank, number = own_doc, own_weight, np.zeros(len(key)), 0
+            d, w, rank, number = own_doc, own_weight, np.zeros(len(key)), np.uint64(0)
             while len(key):
-                number += 1
-                draw = mix(key + _GOLDEN * np.uint64(number))
+                number += np.uint64(1)
+                draw = mix(key + number * np.full(1, _GOLDEN))
                 rank = rank - np.log1p(-(draw >> np.uint64(11)).astype(float) * 2.0 ** -53) / width
                 near = rank < limit[d]
                 key, d, w, rank, draw = key[near], d[near], w[near], rank[near], draw[near]
