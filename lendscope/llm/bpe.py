@@ -13,7 +13,7 @@ import json
 import unicodedata
 from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -119,8 +119,14 @@ class BytePairEncoder:
         return " ".join(map(self.strings.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def cached_encoder(path: str) -> BytePairEncoder:
+    """The encoder of this Python process, with the words that its earlier tasks met."""
+    return BytePairEncoder(path)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], path: str | None) -> Iterator[pa.RecordBatch]:
-    encoder = BytePairEncoder(tokenizer_path(path, TOKENIZER))
+    encoder = cached_encoder(tokenizer_path(path, TOKENIZER))
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):
             part = batch.slice(at, ROWS_AT_ONCE)
@@ -135,7 +141,7 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str | None) -> Iterator[pa.
 
 
 def _decode(batches: Iterator[pa.RecordBatch], path: str | None) -> Iterator[pa.RecordBatch]:
-    encoder = BytePairEncoder(tokenizer_path(path, TOKENIZER))
+    encoder = cached_encoder(tokenizer_path(path, TOKENIZER))
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):
             part = batch.slice(at, ROWS_AT_ONCE)

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.tokens import WordCachedTokenizer, tokenizer_path
+from lendscope.llm.tokens import cached_tokenizer, tokenizer_path
 from lendscope.session import ship_package
 from lendscope.sources.tables import read_table
 
@@ -96,7 +96,7 @@ class _Packer:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], path: str | None, limits: Limits) -> Iterator[pa.RecordBatch]:
-    tokenizer = WordCachedTokenizer(tokenizer_path(path, TOKENIZER))
+    tokenizer = cached_tokenizer(tokenizer_path(path, TOKENIZER))
     packer = _Packer(limits, TaskContext.get().partitionId() << 40)
     names = [c.split()[0] for c in _PIECE.split(", ")]
     kinds = [pa.int64()] * 6 + [pa.binary()]

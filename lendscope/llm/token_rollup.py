@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.tokens import WordCachedTokenizer, tokenizer_path
+from lendscope.llm.tokens import cached_tokenizer, tokenizer_path
 from lendscope.session import run_dir, ship_package
 from lendscope.sources.tables import read_table
 
@@ -27,7 +27,7 @@ _LOG = "doc_id long, source string, lang string, tokenizer string, tokens long,
 
 
 def _count(batches: Iterator[pa.RecordBatch], path: str | None, default: str) -> Iterator[pa.RecordBatch]:
-    tokenizer = WordCachedTokenizer(tokenizer_path(path, default))
+    tokenizer = cached_tokenizer(tokenizer_path(path, default))
     for batch in batches:
         texts = batch.column("text").to_pylist()
         tokens = [len(ids) // 4 for at in range(0, len(texts), ROWS_AT_ONCE)

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 300_000
+SPACE = "\u0120"  # stands for a space in byte-level vocabularies
 #: Where a space meets other white space, the split into tokens depends on both sides.
 _ODD_SPACE = re.compile(r" \s|\s ")
 
@@ -26,14 +30,26 @@ class WordCachedTokenizer:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives each task one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": self._encode([" "])[0]}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes()
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as one text; a word's first token is the one that holds its space."""
+        if words:
+            ids = np.frombuffer(self._encode([" " + " ".join(words)])[0], np.uint32)
+            cut = [*(np.flatnonzero(self.opens_word[ids]) * 4).tolist(), len(ids) * 4]
+            data = ids.tobytes()
+            self.known.update(zip(words, [data[a:b] for a, b in pairwise(cut)], strict=True))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -44,11 +60,17 @@ class WordCachedTokenizer:
         odd_set = set(odd)
         plain = {i: t.split(" ") for i, t in enumerate(texts) if i not in odd_set}
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
+            self.known = {"": self.known[""]}
         new = [w for w in set().union(*(words[1:] for words in plain.values())) if w not in self.known]
-        self.known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
+        self._learn(new)
         heads = self._encode([words[0] for words in plain.values()])
         find = self.known.__getitem__
         for (i, words), head in zip(plain.items(), heads, strict=True):
             out[i] = head + b"".join(map(find, words[1:]))
         return out
+
+
+@lru_cache(maxsize=1)
+def cached_tokenizer(path: str) -> WordCachedTokenizer:
+    """The tokenizer of this Python process, with the words that its earlier tasks met."""
+    return WordCachedTokenizer(path)
