@@ -28,11 +28,14 @@ def baseline_distribution(df: DataFrame, features: list[str], n_bins: int = N_BI
 
     Edges ``lo + j*(hi - lo)/n`` run from the minimum to the maximum (value
     +- 0.5 for a constant feature); the last edge is the maximum itself, and
-    the last bin also holds it.  NULLs are ignored.
+    the last bin also holds it.  NULLs are ignored; a feature without values has
+    all its bins, with share 0 and no edges.
     """
     long = unpivot_features(df, features, [key]).where(F.col("value").isNotNull())
     stats = long.groupBy("feature").agg(F.min("value").alias("mn"), F.max("value").alias("mx"),
                                         F.count(F.lit(1)).alias("total"))
+    names = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    stats = names.join(F.broadcast(stats), "feature", "left").fillna(0, ["total"])
     lo = F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn"))
     hi = F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx"))
     edges = stats.select("feature", "total", lo.alias("lo"), hi.alias("hi"))

@@ -164,8 +164,8 @@ def top_category(applicants: DataFrame) -> DataFrame:
     return applicants.select("entity_id", top_category_label().alias("top_category"))
 
 
-def top_category_label() -> Column:
-    cats = F.col("spending.categories")
+def top_category_label(cats: Column | None = None) -> Column:
+    cats = F.col("spending.categories") if cats is None else cats
     keyed = F.transform(cats, lambda c, i: F.struct(c["amount"].alias("a"), (-i).alias("neg_i"),
                                                     c["name"].alias("name")))
     best = F.array_max(F.filter(keyed, lambda k: k["a"] > 0))
@@ -200,10 +200,10 @@ def income_ratios(applicants: DataFrame) -> DataFrame:
     return applicants.select("entity_id", *income_ratio_columns())
 
 
-def income_ratio_columns() -> list[Column]:
+def income_ratio_columns(cats: Column | None = None, present: Column | None = None) -> list[Column]:
     s = _salary().cast("double")
-    m = _total(F.col("spending.categories")).cast("double")
-    ok = s.isNotNull() & (s != 0) & F.col("spending").isNotNull()
+    m = _total(F.col("spending.categories") if cats is None else cats).cast("double")
+    ok = s.isNotNull() & (s != 0) & (F.col("spending").isNotNull() if present is None else present)
     ratio = F.lit(1200.0) * m / s
     return [
         F.when(s.isNotNull() & (s != 0), F.floor(s / 12 + 0.5)).cast("long").alias("monthly_income"),
@@ -216,10 +216,10 @@ def investment_ratio(applicants: DataFrame) -> DataFrame:
     return applicants.select("entity_id", investment_ratio_column())
 
 
-def investment_ratio_column() -> Column:
+def investment_ratio_column(value: Column | None = None) -> Column:
     s = _salary().cast("double")
-    v = F.col("investments.total_value").cast("double")
-    ok = s.isNotNull() & (s != 0) & F.col("investments").isNotNull() & v.isNotNull()
+    v = (F.col("investments.total_value") if value is None else value).cast("double")
+    ok = s.isNotNull() & (s != 0) & v.isNotNull()
     return F.when(ok, F.least(F.lit(100.0) * v / s, F.lit(100.0))).otherwise(F.lit(0.0)) \
             .alias("investment_ratio")
 
@@ -314,8 +314,13 @@ def validation(applicants: DataFrame) -> DataFrame:
                              missing.alias("missing"), has_enhanced().alias("has_enhanced_data"))
 
 
-def valid_applicants(applicants: DataFrame) -> DataFrame:
-    return validation(applicants).where("is_valid").select("entity_id", "has_enhanced_data")
+def chosen_applicants(applicants: DataFrame, ids: list[int] | None) -> DataFrame:
+    """The records of ``ids``, or all of them; unknown ids give nothing."""
+    return applicants if ids is None else applicants.where(F.col("entity_id").isin(ids))
+
+
+def valid_applicants(applicants: DataFrame, ids: list[int] | None = None) -> DataFrame:
+    return validation(chosen_applicants(applicants, ids)).where("is_valid").select("entity_id", "has_enhanced_data")
 
 
 def has_enhanced_data(applicants: DataFrame) -> DataFrame:
@@ -323,8 +328,7 @@ def has_enhanced_data(applicants: DataFrame) -> DataFrame:
 
 
 # Default template of the five optional sections.
-DEFAULT_AVATAR = ("https://images.unsplash.com/photo-1472099645785-5658abf4ff4e"
-                  "?w=150&h=150&fit=crop&crop=face")
+DEFAULT_AVATAR = "avatar-placeholder.png"
 DEFAULT_SPENDING_KEYS = ["groceries", "entertainment", "utilities", "transportation",
                          "healthcare", "shopping", "dining", "savings", "other"]
 DEFAULT_ASSET_KEYS = ["stocks", "mutualFunds", "bonds", "fixedDeposits", "ppf", "other"]
@@ -336,7 +340,7 @@ def _merge_by_name(items: Column, keys: list[str]) -> Column:
     stored = F.coalesce(items, F.array().cast("array<struct<name:string,amount:bigint>>"))
     defaults = F.array(*[F.struct(F.lit(k).alias("name"), F.lit(0).cast("long").alias("amount"))
                          for k in keys])
-    absent = F.filter(defaults, lambda d: ~F.exists(stored, lambda s: s["name"] == d["name"]))
+    absent = F.filter(defaults, lambda d: ~F.exists(stored, lambda s: s["name"].eqNullSafe(d["name"])))
     return F.concat(stored, absent)
 
 
@@ -494,14 +498,15 @@ def latent_preference(applicants: DataFrame, beta0: float = PREFERENCE_BETA0,
 
 DEFAULT_SUMMARY = "No summary is available for this applicant."
 
-def applicant_dossier(applicants: DataFrame) -> DataFrame:
+def applicant_dossier(applicants: DataFrame, ids: list[int] | None = None) -> DataFrame:
     """One report row per applicant: score, band, timeline, breakdowns, ratios, texts.
 
     Sections missing from a record are filled from the default template, and
     spending or holdings that are missing or all zero are imputed from salary
-    tiers (flagged).  Every part is an expression over the same row.
+    tiers (flagged).  The totals, the top category and the ratios use the imputed
+    figures too.  ``ids`` limits the report to some applicants.
     """
-    base = applicants.select(
+    base = chosen_applicants(applicants, ids).select(
         "*", needs_spending().alias("spending_imputed"),
         needs_investments().alias("investments_imputed"),
         imputed_spending().alias("_imp_s"), imputed_investments().alias("_imp_i"))
@@ -525,13 +530,14 @@ def applicant_dossier(applicants: DataFrame) -> DataFrame:
         F.transform(port, lambda h: F.struct(h["name"].alias("name"),
                                              asset_risk_level(formatting.compact_name(h["name"]))
                                              .alias("risk"))).alias("asset_risk"),
-        _total(F.col("spending.categories")).alias("spending_total"),
-        _total(F.col("investments.portfolio")).alias("portfolio_total"),
+        _total(cats).alias("spending_total"), _total(port).alias("portfolio_total"),
         "spending_imputed", "investments_imputed",
         F.when(F.col("investments_imputed"), F.col("_imp_i.risk_profile"))
          .otherwise(F.col("investments.risk_profile")).alias("risk_profile"),
-        top_category_label().alias("top_category"),
-        *income_ratio_columns(), investment_ratio_column(), *employment_columns(),
+        top_category_label(cats).alias("top_category"),
+        *income_ratio_columns(cats, F.col("spending_imputed") | F.col("spending").isNotNull()),
+        investment_ratio_column(F.when(F.col("investments_imputed"), F.col("_imp_i.total_value"))
+                                 .otherwise(F.col("investments.total_value"))), *employment_columns(),
         formatting.rupees(s).alias("salary_full"),
         formatting.compact_rupees(s).alias("salary_compact"),
         F.filter(personal_fields(), lambda f: f["value"].isNotNull() & (f["value"] != ""))

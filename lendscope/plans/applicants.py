@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope import session
-from lendscope.operators import reporting
+from lendscope.operators import reporting, snapshot
+from lendscope.plans import common
 from lendscope.sources import stages
 from lendscope.sources.tables import read_table
 
@@ -126,9 +127,9 @@ def monitoring_list(spark, data_dir):
     return reporting.monitoring_list(_applicants(spark, data_dir))
 
 
-def valid_applicants(spark, data_dir):
+def valid_applicants(spark, data_dir, ids: list[int] | None = None):
     """Applicants carrying every required section."""
-    return reporting.valid_applicants(_applicants(spark, data_dir))
+    return reporting.valid_applicants(_applicants(spark, data_dir), ids)
 
 
 def has_enhanced_data(spark, data_dir):
@@ -156,8 +157,20 @@ def latent_preference(spark, data_dir):
     return reporting.latent_preference(_applicants(spark, data_dir))
 
 
-def applicant_dossier(spark, data_dir, out_dir: str | None = None):
+def review_pack(spark, data_dir):
+    """Key figures of the report for every valid applicant who is past due in the latest month."""
+    late = snapshot.latest_snapshot(common.panel(spark, data_dir, ["days_past_due"])) \
+        .where("days_past_due > 0").select("entity_id")
+    records = _applicants(spark, data_dir)
+    records = records.join(late, "entity_id", "left_semi") \
+        .join(reporting.valid_applicants(records).select("entity_id"), "entity_id", "left_semi")
+    return reporting.applicant_dossier(records).select(
+        "entity_id", "name", "credit_score", "risk_band", "spending_total", "spending_imputed", "top_category",
+        "savings_rate", "portfolio_total", F.col("investments_imputed").alias("portfolio_imputed"))
+
+
+def applicant_dossier(spark, data_dir, out_dir: str | None = None, ids: list[int] | None = None):
     """Full report row per applicant, published as a table."""
     out = out_dir or session.run_dir(spark, "applicant_dossier")
-    return stages.write_stage(reporting.applicant_dossier(_applicants(spark, data_dir)),
+    return stages.write_stage(reporting.applicant_dossier(_applicants(spark, data_dir), ids),
                               f"{out}/dossier")

@@ -50,6 +50,36 @@ def obligation_kind_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return obligation_source.kind_totals(clean_obligations(spark, data_dir))
 
 
+def obligation_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the obligation records of each lender and loan kind arrive."""
+    return obligation_source.lateness(clean_obligations(spark, data_dir))
+
+
+def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative default rate by months on book, for borrowers grouped by their first clean month.
+
+    Every borrower of a vintage counts at every age up to the panel's last
+    month; a default before the first month counts from the start.
+    """
+    months = common.panel(spark, data_dir, []).groupBy("entity_id").agg(
+        F.min("month_offset").alias("vintage"), F.max("month_offset").alias("last"))
+    defaults = read_table(spark, data_dir, "default_events").groupBy("entity_id").agg(
+        F.min("month_offset").alias("defaulted"))
+    age = F.greatest(F.col("defaulted") - F.col("vintage"), F.lit(0))
+    counts = (months.join(defaults, "entity_id", "left").groupBy("vintage", age.alias("age"))
+              .agg(F.count(F.lit(1)).alias("n"), F.max("last").alias("last")))
+    # From here on one row per vintage and age of default, however many borrowers there are.
+    ages = F.map_from_entries(F.collect_list(F.when(F.col("age").isNotNull(), F.struct("age", "n"))))
+    vintages = counts.groupBy("vintage").agg(F.sum("n").alias("borrowers"), ages.alias("ages"))
+    end = counts.agg(F.max("last").alias("end"))
+    grid = vintages.join(F.broadcast(end)).select(
+        "vintage", "borrowers", "ages", F.explode(F.sequence(F.lit(0), F.col("end") - F.col("vintage"))).alias("months_on_book"))
+    so_far = F.aggregate(F.map_values(F.map_filter("ages", lambda k, _: k <= F.col("months_on_book"))),
+                         F.lit(0).cast("long"), lambda total, n: total + n)
+    return grid.select("vintage", "months_on_book", "borrowers", so_far.alias("defaults"),
+                       (so_far / F.col("borrowers")).alias("default_rate"))
+
+
 def debt_burden(spark: SparkSession, data_dir: str, p: DataFrame | None = None) -> DataFrame:
     """Instalments due over income for every clean-panel month."""
     monthly = obligation_source.monthly_obligations(clean_obligations(spark, data_dir))
@@ -122,8 +152,9 @@ def financial_fatigue(spark: SparkSession, data_dir: str, theta1: float = FATIGU
          .alias("_level"))
     recovered = ((F.col("month_offset") > F.col("_shock_t")) & (inc >= F.col("_level")))
     step = step.withColumn("_rec", F.coalesce(recovered, F.lit(False)))
-    first_rec = F.col("_rec") & ~F.coalesce(
-        F.lag("_rec").over(w) & (F.lag("_shock_t").over(w) == F.col("_shock_t")), F.lit(False))
+    since_shock = (Window.partitionBy("entity_id", "_shock_t").orderBy("month_offset")
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    first_rec = F.col("_rec") & ~F.coalesce(F.max("_rec").over(since_shock), F.lit(False))
     rate = (F.when(F.col("_shock"), F.lit(theta1)).otherwise(F.lit(0.0))
             - F.when(first_rec, F.lit(theta2) / (F.col("month_offset") - F.col("_shock_t")))
                .otherwise(F.lit(0.0)))

@@ -110,7 +110,8 @@ def attach_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     cohorted = common.cohorted_panel(spark, data_dir).select("entity_id", "month_offset",
                                                              "cohort")
     signals = common.panel(spark, data_dir, ["income_volatility", "recovery_rate"])
-    return snapshot.attach_signals(cohorted, signals)
+    # The clean panel has one row per borrower and month.
+    return snapshot.attach_signals(cohorted, signals, check_unique=False)
 
 
 def _cohorted_signals(spark: SparkSession, data_dir: str, p: DataFrame | None = None

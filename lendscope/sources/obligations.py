@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.formatting import normalize_kind
@@ -30,6 +30,25 @@ def kind_totals(obligations: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("amount").isNull(), 1).otherwise(0)).cast("long").alias("n_null_amount"))
 
 
+def lateness(obligations: DataFrame) -> DataFrame:
+    """Per lender, kind and lag in months: records, their share, the running share and all late ones.
+
+    The lag is the calendar month (UTC) a record was made in minus the month it
+    is due for; month 0 is November 2025.  Records made early have lag 0.
+    """
+    made = F.to_timestamp("recorded_at")
+    lag = (F.year(made) - 2025) * 12 + F.month(made) - 11 - F.col("month_offset")
+    counts = obligations.groupBy("lender", "kind", F.greatest(lag, F.lit(0)).cast("int").alias("lag_months")) \
+        .agg(F.count(F.lit(1)).alias("n_records"))
+    own = Window.partitionBy("lender", "kind")
+    within = own.orderBy("lag_months").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("n_records").over(own)
+    late = F.sum(F.when(F.col("lag_months") > 0, F.col("n_records")).otherwise(0)).over(own)
+    return counts.select("lender", "kind", "lag_months", "n_records", (F.col("n_records") / total).alias("share"),
+                         (F.sum("n_records").over(within) / total).alias("share_within"),
+                         late.alias("late_records"))
+
+
 def monthly_obligations(obligations: DataFrame) -> DataFrame:
     """Instalments due per borrower-month: count and sum of non-NULL amounts."""
     return obligations.groupBy("entity_id", "month_offset").agg(

@@ -18,12 +18,13 @@ from lendscope import schemas
 def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return the read-back table."""
     writer = df.write.mode("overwrite")
+    # Keep microseconds: the default timestamp format of text files stops at milliseconds.
+    ts = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     if fmt == "csv":
-        writer.option("header", True).csv(path)
-        return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+        writer.option("header", True).option("timestampFormat", ts).csv(path)
+        return (df.sparkSession.read.schema(df.schema).option("header", True)
+                .option("timestampFormat", ts).csv(path))
     if fmt == "json":
-        # Keep microseconds: the default JSON timestamp format stops at milliseconds.
-        ts = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
         writer.option("timestampFormat", ts).json(path)
         return df.sparkSession.read.schema(df.schema).option("timestampFormat", ts).json(path)
     writer.parquet(path)
@@ -75,7 +76,3 @@ def load_scorecard(spark: SparkSession, path: str) -> Scorecard:
     return Scorecard(**parts)
 
 
-def load_part(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/{name}")
-
-
