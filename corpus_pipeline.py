@@ -7,6 +7,7 @@ the next one reads it, so a lost executor costs at most one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.llm import exact_dedup, near_dedup, packing, passages, toxicity
 from lendscope.session import run_dir
@@ -30,7 +31,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long passages that an earlier document has too."""
-    return passages.cut_repeated_passages(docs)
+    cut = passages.cut_repeated_passages(docs)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return cut
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

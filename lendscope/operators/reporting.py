@@ -328,7 +328,7 @@ def has_enhanced_data(applicants: DataFrame) -> DataFrame:
 
 
 # Default template of the five optional sections.
-DEFAULT_AVATAR = "avatar-placeholder.png"
+DEFAULT_AVATAR = "https://example.com/avatar.png"
 DEFAULT_SPENDING_KEYS = ["groceries", "entertainment", "utilities", "transportation",
                          "healthcare", "shopping", "dining", "savings", "other"]
 DEFAULT_ASSET_KEYS = ["stocks", "mutualFunds", "bonds", "fixedDeposits", "ppf", "other"]
