@@ -113,7 +113,8 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str | None, limits: Limits) -
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):
             part = batch.slice(at, ROWS_AT_ONCE).to_pydict()
-            for doc_id, ids, prompt in zip(part["id"], tokenizer.ids(part["text"]), part["prompt"], strict=True):
+            for doc_id, text, prompt in zip(part["id"], part["text"], part["prompt"], strict=True):
+                ids = tokenizer.encode(text)
                 packer.add(doc_id, np.frombuffer(ids + END_ID.to_bytes(4, "little"), "<u4"), prompt)
             yield from drain(OPEN_DOCUMENTS)
     yield from drain(0)

@@ -21,7 +21,6 @@ from lendscope.session import run_dir, ship_package
 from lendscope.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
-ROWS_AT_ONCE = 256
 _ENTRY = ["doc_id", "source", "lang", "tokenizer", "tokens"]
 _LOG = "doc_id long, source string, lang string, tokenizer string, tokens long, sign long"
 
@@ -29,9 +28,7 @@ _LOG = "doc_id long, source string, lang string, tokenizer string, tokens long,
 def _count(batches: Iterator[pa.RecordBatch], path: str | None, default: str) -> Iterator[pa.RecordBatch]:
     tokenizer = cached_tokenizer(tokenizer_path(path, default))
     for batch in batches:
-        texts = batch.column("text").to_pylist()
-        tokens = [len(ids) // 4 for at in range(0, len(texts), ROWS_AT_ONCE)
-                  for ids in tokenizer.ids(texts[at:at + ROWS_AT_ONCE])]
+        tokens = [len(tokenizer.encode(text.as_py())) // 4 for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tokens, pa.int64())],
                                          names=["doc_id", "source", "lang", "tokens"])
 

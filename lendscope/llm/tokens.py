@@ -1,20 +1,18 @@
-"""Token ids of texts by a tokenizer file, with repeated words encoded once per task."""
+"""Token ids of texts by a byte-level BPE tokenizer file."""
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from array import array
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 300_000
-SPACE = "\u0120"  # stands for a space in byte-level vocabularies
-#: Where a space meets other white space, the split into tokens depends on both sides.
-_ODD_SPACE = re.compile(r" \s|\s ")
+#: How byte-level BPE splits a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenizer_path(path: str | None, name: str) -> str:
@@ -22,55 +20,43 @@ def tokenizer_path(path: str | None, name: str) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class WordCachedTokenizer:
-    """Byte-level BPE ids; gives exactly what the tokenizer gives for the whole text.
+def byte_symbols() -> list[str]:
+    """The visible character that stands for each byte in byte-level vocabularies."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = iter(range(256, 512))
+    return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
-    Such a tokenizer never merges across a single space, so words between single
-    spaces are looked up.  Texts with other uses of the space are encoded whole.
+
+class ByteTokenizer:
+    """Gives exactly what the tokenizer file gives for the whole text.
+
+    The file's vocabulary is handed to the faster encoder.  That one cannot split
+    white space thousands of characters long; such texts take the slower one.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives each task one core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {"": self._encode([" "])[0]}
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words as one text; a word's first token is the one that holds its space."""
-        if words:
-            ids = np.frombuffer(self._encode([" " + " ".join(words)])[0], np.uint32)
-            cut = [*(np.flatnonzero(self.opens_word[ids]) * 4).tolist(), len(ids) * 4]
-            data = ids.tobytes()
-            self.known.update(zip(words, [data[a:b] for a, b in pairwise(cut)], strict=True))
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        out: list[bytes] = [b""] * len(texts)
-        odd = [i for i, t in enumerate(texts) if _ODD_SPACE.search(t)]
-        for i, ids in zip(odd, self._encode([texts[i] for i in odd]), strict=True):
-            out[i] = ids
-        odd_set = set(odd)
-        plain = {i: t.split(" ") for i, t in enumerate(texts) if i not in odd_set}
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": self.known[""]}
-        new = [w for w in set().union(*(words[1:] for words in plain.values())) if w not in self.known]
-        self._learn(new)
-        heads = self._encode([words[0] for words in plain.values()])
-        find = self.known.__getitem__
-        for (i, words), head in zip(plain.items(), heads, strict=True):
-            out[i] = head + b"".join(map(find, words[1:]))
-        return out
+        self.whole = Tokenizer.from_file(path)
+        self.whole.no_truncation()
+        self.whole.no_padding()
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
+        special = {t["content"]: t["id"] for t in stored["added_tokens"]}
+        byte = {symbol: b for b, symbol in enumerate(byte_symbols())}
+        ranks = {bytes(map(byte.__getitem__, token)): i
+                 for token, i in stored["model"]["vocab"].items() if token not in special}
+        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian unsigned 32-bit integers."""
+        try:
+            ids = self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # the split ran out of stack
+            ids = np.array(self.whole.encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
-def cached_tokenizer(path: str) -> WordCachedTokenizer:
-    """The tokenizer of this Python process, with the words that its earlier tasks met."""
-    return WordCachedTokenizer(path)
+def cached_tokenizer(path: str) -> ByteTokenizer:
+    """The tokenizer of this Python process, kept across its tasks."""
+    return ByteTokenizer(path)

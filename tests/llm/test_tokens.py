@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from lendscope.llm.bpe import decode, encode
 from lendscope.llm.packing import Limits, pack
 from lendscope.llm.token_rollup import TokenRollup, count_tokens
+from lendscope.llm.tokens import ByteTokenizer
 from lendscope.session import run_dir
 
 PIECES = [*"abcXYZ  '\n\t.,!sd0129-_<|>", "'ll", "'S", "<|endoftext|>", "<|startoftext|>", "é", "é", " ",
@@ -35,6 +36,13 @@ def test_bpe_equals_the_library(spark):
         (str(i), ids, library.decode(ids, skip_special_tokens=False)) for (i, _), ids in zip(rows, expected, strict=True))
 
 
+def test_long_runs_are_encoded_like_any_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, own = tokenizer("byte_bpe_50k.json"), ByteTokenizer(path)
+    for text in (" " * 300_000 + "x", "\n " * 100_000, "a" * 200_000, ""):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(spark):
     rows = [(i, t * (i % 40), i % 7) for i, t in enumerate(texts(300, 4))] + [(None, "no id", 0), (900, None, 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, prompt int").repartition(2)
