@@ -8,13 +8,12 @@ since are skipped.  Decoding joins the vocabulary's strings.
 
 from __future__ import annotations
 
-import heapq
 import json
 import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import pairwise
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +21,18 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.tokens import CACHED_WORDS, tokenizer_path
+from lendscope.llm.tokens import byte_symbols, tokenizer_path
 from lendscope.session import ship_package
 from lendscope.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 ROWS_AT_ONCE = 256
+CACHED_WORDS = 300_000
+_PLACE = (1 << 32) - 1
 #: The vocabulary's tokens before merging: contractions, letters, single digits, other signs.
 WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
-def byte_symbols() -> list[str]:
-    """The visible character that stands for each byte in byte-level vocabularies."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = iter(range(256, 512))
-    return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
-
-
 class BytePairEncoder:
     """Encoder for a vocabulary file whose words end in a suffix; lower-cases and drops white space."""
 
@@ -47,71 +41,77 @@ class BytePairEncoder:
             stored = json.load(file)
         model = stored["model"]
         self.ids: dict[str, int] = model["vocab"]
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self.word_end = model["end_of_word_suffix"] or ""
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self.merged = [self.ids[left + right] for left, right in pairs]
+        self.ranks = {self.ids[left] << 32 | self.ids[right]: rank << 32 for rank, (left, right) in enumerate(pairs)}
+        word_end = model["end_of_word_suffix"] or ""
+        self.inner = [self.ids[s] for s in byte_symbols()]
+        self.last = [self.ids[s + word_end] for s in byte_symbols()]
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         self.strings = {i: s for s, i in (self.ids | self.special).items()}
-        self.symbols = byte_symbols()
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.known: dict[str, bytes] = {}  # by text between white space
-        self.words: dict[str, list[int]] = {}
-
-    def merge(self, symbols: list[str]) -> list[str]:
-        """Apply the merges to one word's symbols."""
-        ranks, n = self.ranks, len(symbols)
+        self.known: dict[str, bytes] = {}  # by word, and by text between white space
+
+    def encode_word(self, word: str) -> bytes:
+        """Ids of one word of the pattern, as 32-bit integers.
+
+        A queue entry is one integer, the pair's rank above the place of its left symbol.
+        """
+        data = word.encode()
+        find, n = self.ranks.get, len(data)
+        symbols = [self.inner[b] for b in data]
+        symbols[-1] = self.last[data[-1]]
+        queue = []
+        for i in range(n - 1):
+            if (rank := find(symbols[i] << 32 | symbols[i + 1])) is not None:
+                queue.append(rank | i)
         before, after = list(range(-1, n - 1)), [*range(1, n), -1]
-        queue = [(rank, i) for i, pair in enumerate(pairwise(symbols)) if (rank := ranks.get(pair)) is not None]
-        heapq.heapify(queue)
+        heapify(queue)
         while queue:
-            rank, left = heapq.heappop(queue)
+            entry = heappop(queue)
+            left = entry & _PLACE
             right = after[left]
-            if right < 0 or ranks.get((symbols[left], symbols[right])) != rank:
+            if right < 0 or find(symbols[left] << 32 | symbols[right]) != entry - left:
                 continue  # one of the two symbols has changed since
-            symbols[left] += symbols[right]
-            symbols[right] = ""
+            symbols[left] = merged = self.merged[entry >> 32]
+            symbols[right] = -1
             after[left] = beyond = after[right]
             if beyond >= 0:
                 before[beyond] = left
-                if (rank := ranks.get((symbols[left], symbols[beyond]))) is not None:
-                    heapq.heappush(queue, (rank, left))
+                if (rank := find(merged << 32 | symbols[beyond])) is not None:
+                    heappush(queue, rank | left)
             ahead = before[left]
-            if ahead >= 0 and (rank := ranks.get((symbols[ahead], symbols[left]))) is not None:
-                heapq.heappush(queue, (rank, ahead))
-        return [s for s in symbols if s]
-
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of one word of the pattern."""
-        symbols = [self.symbols[b] for b in word.encode()]
-        symbols[-1] += self.word_end
-        return [self.ids[s] for s in self.merge(symbols)]
-
-    def encode_chunk(self, chunk: str) -> list[int]:
-        """Ids of a text without ASCII white space."""
-        ids: list[int] = []
-        special = any(s in chunk for s in self.special)
-        for part in self.special_pattern.split(chunk) if special else [chunk]:
-            if part in self.special:
-                ids.append(self.special[part])
-                continue
-            if part.isascii():
-                plain = part.lower()
-            else:  # letter by letter: no rules that depend on a letter's place in the word
-                plain = "".join([c.lower() for c in unicodedata.normalize("NFC", part)])
-            for word in WORD_PATTERN.findall(plain):
-                if word not in self.words:
-                    self.words[word] = self.encode_word(word)
-                ids += self.words[word]
-        return ids
+            if ahead >= 0 and (rank := find(symbols[ahead] << 32 | merged)) is not None:
+                heappush(queue, rank | ahead)
+        return array("i", [s for s in symbols if s >= 0]).tobytes()
+
+    def encode_chunk(self, chunk: str) -> bytes:
+        """Ids of a normalised text without spaces, as 32-bit integers."""
+        if chunk.isascii() and chunk.isalpha():
+            return self.encode_word(chunk)
+        ids = []
+        for word in WORD_PATTERN.findall(chunk):
+            if word not in self.known:
+                self.known[word] = self.encode_word(word)
+            ids.append(self.known[word])
+        return b"".join(ids)
 
     def encode(self, text: str) -> bytes:
-        """A text's ids as 32-bit integers; words seen before are looked up."""
+        """A text's ids as 32-bit integers; what was seen before is looked up."""
+        if any(s in text for s in self.special):
+            return b"".join(array("i", [self.special[part]]).tobytes() if part in self.special
+                            else self.encode_plain(part) for part in self.special_pattern.split(text))
+        return self.encode_plain(text)
+
+    def encode_plain(self, text: str) -> bytes:
+        """``encode`` for a text without special tokens."""
+        # a capital sigma is the only letter whose lower case depends on its place in the word
+        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
         for space in "\t\n\x0b\x0c\r":
             text = text.replace(space, " ")
         chunks = text.split(" ")
-        for chunk in set(chunks):
-            if chunk not in self.known:
-                self.known[chunk] = array("i", self.encode_chunk(chunk)).tobytes()
+        for chunk in set(chunks).difference(self.known):
+            self.known[chunk] = self.encode_chunk(chunk)
         return b"".join(map(self.known.__getitem__, chunks))
 
     def decode(self, ids: list[int]) -> str:
@@ -133,7 +133,7 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str | None) -> Iterator[pa.
             rows = []
             for text in part.column("text").to_pylist():
                 if len(encoder.known) > CACHED_WORDS:
-                    encoder.known, encoder.words = {}, {}
+                    encoder.known = {}
                 rows.append(encoder.encode(text))
             ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))

@@ -10,7 +10,6 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000
 #: How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
