@@ -2,24 +2,31 @@
 
 Within a bucket every member is compared with one leader only, and linked sets
 form classes.  What is then still in different classes of one bucket is compared
-pair by pair, unless the triangle inequality of the Jaccard distance rules the
-pair out.  So no link between different sets is lost, and a bucket of many
+pair by pair, unless the triangle inequality of the Jaccard distance or the
+sets' odd sketches rule the pair out.  An odd sketch holds, for each of its bits,
+whether an odd number of members falls there; where two sketches differ, the sets
+differ, so the differing bits never exceed the differing members.  So no link between different sets is lost, and a bucket of many
 similar sets costs one comparison per member instead of one per pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from lendscope.llm.components import connected_components
+from lendscope.llm.words import mix
 from lendscope.session import materialize
 
+SKETCH_LONGS = 16
+
 
 @F.pandas_udf(DoubleType())
 def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -32,6 +39,17 @@ def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def odd_sketch(members: pd.Series) -> pd.Series:
+    """Parity of the number of members in each of the sketch's bits."""
+    out = []
+    for data in members:
+        place = mix(np.frombuffer(data, np.uint32).astype(np.uint64)) % np.uint64(64 * SKETCH_LONGS)
+        odd = np.bincount(place.astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+        out.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+    return pd.Series(out)
+
+
 def similar_classes(buckets: DataFrame, sets: DataFrame, similarity: float,
                     plausible: Callable[[str, str], Column] | None = None) -> DataFrame:
     """(id, label) of every set that is similar to another one, directly or in steps.
@@ -68,12 +86,19 @@ def similar_classes(buckets: DataFrame, sets: DataFrame, similarity: float,
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")) \
         .filter("x < y").select("bucket")
     rest = materialize(placed.filter("b > a").join(mixed, "bucket").select("bucket", "row", "label", "far"))
-    one = rest.select("bucket", *[F.col(c).alias(f"one_{c}") for c in ("row", "label", "far")])
-    two = rest.select("bucket", *[F.col(c).alias(f"two_{c}") for c in ("row", "label", "far")])
+    ids = rest.select(F.col("row.id").alias("id")).distinct()
+    sketches = materialize(sets.join(ids, "id", "left_semi")
+                           .select("id", (F.length("members") / 4).alias("members"), odd_sketch("members").alias("sketch"))
+                           .select("id", "members", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_LONGS)]))
+    rest = rest.withColumn("id", F.col("row.id")).join(sketches, "id").drop("id")
+    one = rest.select("bucket", *[F.col(c).alias(f"one_{c}") for c in rest.columns if c != "bucket"])
+    two = rest.select("bucket", *[F.col(c).alias(f"two_{c}") for c in rest.columns if c != "bucket"])
     near = F.coalesce(F.abs(F.col("one_far") - F.col("two_far")) <= 1 - similarity + 1e-9, F.lit(True))
+    differ = reduce(add, [F.bit_count(F.col(f"one_s{i}").bitwiseXOR(F.col(f"two_s{i}"))) for i in range(SKETCH_LONGS)])
+    most = (1 - similarity) / (1 + similarity) * (F.col("one_members") + F.col("two_members")) + 1e-6
     left_over = (one.join(two, "bucket")
                  .filter((F.col("one_row.id") < F.col("two_row.id")) & (F.col("one_label") != F.col("two_label"))
-                         & near & can("one_row", "two_row"))
+                         & near & can("one_row", "two_row") & (differ <= most))
                  .select(F.col("one_row.id").alias("a"), F.col("two_row.id").alias("b")))
     more = compare(left_over).filter(F.col("score") >= similarity).select("a", "b")
     return labels if more.isEmpty() else connected_components(links.unionByName(more))
