@@ -2,9 +2,9 @@
 
 A line is the set of its lower-case words, ordered from rare to common.  Two
 lines of Jaccard similarity t share a word in their prefixes, the first
-n - ceil(t n) + 1 words.  Lengths, the places of the shared word and a 64-bit map
-of the words rule out most pairs that share one; the others are verified
-exactly, and of similar lines only the earliest stays.
+n - ceil(t n) + 1 words.  Lengths, the places of the shared word and a 64-bit
+parity map of the words rule out most pairs that share one; the others are
+verified exactly, and of similar lines only the earliest stays.
 
 Rarity comes from counts of hashed words in a table of fixed size over all
 documents.  Any order that all lines follow gives right results; a finer one
@@ -84,7 +84,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], counts: np.ndarray, similarity:
         own = np.repeat(np.arange(len(sets)), size)
         first = np.cumsum(size) - size
         bit = np.uint64(1) << (mix(word.astype(np.uint64)) & np.uint64(63))
-        bits = np.bitwise_or.reduceat(bit, first) if len(word) else np.zeros(0, np.uint64)
+        bits = np.bitwise_xor.reduceat(bit, first) if len(word) else np.zeros(0, np.uint64)
         count = counts[word % SLOTS]
         order = np.lexsort((word, count, own))
         place = np.arange(len(word)) - first[own]
