@@ -1,15 +1,13 @@
-"""Repeated passages by a sparse suffix array over the corpus.
-
-Suffixes are kept only at minimisers: in every window of consecutive word
-k-grams the one with the smallest hash is chosen, so equal passages choose equal
-positions.  Suffixes whose k-gram occurs once are dropped.  The others are
-sorted together with the words around them, neighbours are compared, and a
-match is extended word by word to the left and right.  Matches of at least
-``min_words`` words are marked in the later document, and marks that touch are
-joined, so passages of any length are covered whole.
-
-A very common passage is spread over many partitions of the sort; at most four
-rows per partition then carry the comparison across partition borders.
+"""Repeated passages by exact comparison of all stretches of ``min_words`` words.
+
+Every stretch of that length is assigned to a minimiser, the word k-gram with the
+smallest hash near its beginning, so equal stretches have equal minimisers.  The
+neighbouring stretches of one minimiser form a block.  Only blocks whose
+minimiser occurs again can repeat anything.  Of equal blocks all but the earliest
+are marked whole.  The earliest ones, where their minimiser has other blocks too,
+are taken apart, and each of their stretches is marked if it stands earlier in
+the corpus.  Marks that touch are joined, so passages of any length are covered
+whole, whatever other documents share with them.
 """
 
 from __future__ import annotations
@@ -24,170 +22,78 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lendscope.llm.words import Words, binary_rows, mix, word_slices
+from lendscope.llm.words import Words, mix, word_slices
 from lendscope.session import run_dir, ship_package
 from lendscope.sources.tables import read_table
 
 MIN_WORDS = 50
-SEED_WORDS, WINDOW = 10, 32  # any passage of 41 words holds a whole window and so a common suffix
-_SUFFIX = "seed long, after binary, before binary, doc long, pos int"
-_MARK = ("edge boolean, doc long, begin int, stop int, source long, "
-         "seed long, after binary, before binary, pos int")
+SEED_WORDS, WINDOW = 10, 32  # a minimiser is chosen from the first 41 words of a stretch
+_BLOCK = "doc long, seed long, block long, begin int, n int"
+_STRETCH = "stretch long, doc long, begin int"
+_BASE = 0x9E3779B97F4A7C15
+
 
+def _hashes(words: Words, begin: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    """Hashes of the ``length`` words from each position on."""
+    n = len(words.hash)
+    power = np.cumprod(np.full(n, _BASE, np.uint64))
+    back = np.cumprod(np.full(n, pow(_BASE, -1, 1 << 64), np.uint64))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hash * power)])
+    return mix((total[begin + length] - total[begin]) * back[begin]).view(np.int64)
 
-def seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """(word index, k-gram hash) of the minimisers, in text order."""
+
+def blocks(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, stretches, minimiser hash, hash of all its words) of every block, in text order."""
     n, k = len(words.hash), SEED_WORDS
-    if n < k + WINDOW - 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if n < min_words:
+        none = np.zeros(0, np.int64)
+        return none, none, none, none
     gram = np.zeros(n - k + 1, np.uint64)
     for i in range(k):
-        gram = gram * np.uint64(0x9E3779B97F4A7C15) + words.hash[i:n - k + 1 + i]
+        gram = gram * np.uint64(_BASE) + words.hash[i:n - k + 1 + i]
     gram = mix(gram)
+    begin = np.flatnonzero(words.doc[:n - min_words + 1] == words.doc[min_words - 1:])
     views = np.lib.stride_tricks.sliding_window_view(gram, WINDOW)
-    whole = words.doc[:len(views)] == words.doc[WINDOW + k - 2:]
-    at = np.unique(np.flatnonzero(whole) + views.argmin(axis=1)[whole])
-    return at, gram[at].view(np.int64)
+    seed = begin + views.argmin(axis=1)[begin]
+    head = np.flatnonzero(np.diff(seed, prepend=-1))
+    count = np.diff(head, append=len(seed))
+    begin = begin[head]
+    return begin, count, gram[seed[head]].view(np.int64), _hashes(words, begin, count + min_words - 1)
 
 
-def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_blocks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for begin, end, words in word_slices(batch.column("text")):
-            at, gram = seeds(words)
-            doc = batch.column("id")[begin:end].take(pa.array(words.doc[at]))
+        for first, end, words in word_slices(batch.column("text")):
+            begin, count, seed, block = blocks(words, min_words)
+            own = words.doc[begin]
             yield pa.RecordBatch.from_arrays(
-                [doc, pa.array(gram), pa.array((at - words.first[words.doc[at]]).astype(np.int32))],
-                names=["doc", "seed", "pos"])
-
-
-def _around(words: Words, at: np.ndarray, length: int, back: bool) -> np.ndarray:
-    """32-bit hashes of the words after (or before) each position; 0 beyond the document."""
-    step = np.arange(length)
-    index = at[:, None] + (-1 - step if back else step)
-    first, stop = words.first[words.doc[at]], words.first[words.doc[at] + 1]
-    there = (index >= first[:, None]) & (index < stop[:, None])
-    near = (words.hash[np.where(there, index, 0)] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    return np.where(there, near, np.uint32(0))
+                [batch.column("id")[first:end].take(pa.array(own)), pa.array(seed), pa.array(block),
+                 pa.array((begin - words.first[own]).astype(np.int32)), pa.array(count.astype(np.int32))],
+                names=["doc", "seed", "block", "begin", "n"])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """The words around the chosen positions of each text."""
+def _stretches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Every stretch of the chosen blocks of each text."""
     for batch in batches:
         chosen = batch.column("chosen")
-        for begin, end, words in word_slices(batch.column("text")):
-            part = chosen[begin:end]
-            count = part.value_lengths().to_numpy()
+        for first, end, words in word_slices(batch.column("text")):
+            part = chosen[first:end]
             picks = part.flatten()
-            doc = np.repeat(np.arange(end - begin), count)
-            pos = picks.field("pos").to_numpy()
-            at = words.first[doc] + pos
-            for lo in range(0, len(at), 20_000):
-                cut = slice(lo, lo + 20_000)
-                yield pa.RecordBatch.from_arrays([
-                    picks.field("seed")[cut], binary_rows(_around(words, at[cut], min_words, False)),
-                    binary_rows(_around(words, at[cut], WINDOW, True)),
-                    batch.column("id")[begin:end].take(pa.array(doc[cut])), pa.array(pos[cut])],
-                    names=["seed", "after", "before", "doc", "pos"])
-
-
-class _Rows:
-    """Sorted suffixes as arrays; ``take`` picks rows, ``join`` appends others."""
-
-    def __init__(self, seed, after, before, doc, pos):
-        self.seed, self.after, self.before, self.doc, self.pos = seed, after, before, doc, pos
-
-    @classmethod
-    def read(cls, batch: pa.RecordBatch) -> _Rows:
-        def words(name):
-            flat = b"".join(batch.column(name).to_pylist())
-            return np.frombuffer(flat, np.uint32).reshape(batch.num_rows, -1)
-        return cls(batch.column("seed").to_numpy(), words("after"), words("before"),
-                   batch.column("doc").to_numpy(), batch.column("pos").to_numpy())
-
-    def take(self, i) -> _Rows:
-        return _Rows(*(x[i] for x in vars(self).values()))
-
-    def join(self, other: _Rows) -> _Rows:
-        return _Rows(*(np.concatenate([x, y]) for x, y in
-                       zip(vars(self).values(), vars(other).values(), strict=True)))
-
-    def match(self, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many words rows i and j share before and after their positions."""
-        def common(x):
-            differ = (x[i] != x[j]) | (x[i] == 0)
-            return np.where(differ.any(axis=1), differ.argmax(axis=1), x.shape[1])
-        return common(self.before), common(self.after)
-
-    def later(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """Whether row i stands later in the corpus than row j."""
-        return (self.doc[i] > self.doc[j]) | ((self.doc[i] == self.doc[j]) & (self.pos[i] > self.pos[j]))
-
-
-def _marks(rows: _Rows, i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
-    """Mark in row i what it shares with row j."""
-    left, right = rows.match(i, j)
-    n = len(i)
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.zeros(n, bool)), pa.array(rows.doc[i]),
-        pa.array((rows.pos[i] - left).astype(np.int32)), pa.array((rows.pos[i] + right).astype(np.int32)),
-        pa.array(rows.doc[j]), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()),
-        pa.nulls(n, pa.binary()), pa.nulls(n, pa.int32())], names=[c.split()[0] for c in _MARK.split(", ")])
-
-
-def _edges(rows: _Rows) -> pa.RecordBatch:
-    n = len(rows.seed)
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.ones(n, bool)), pa.array(rows.doc), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int32()),
-        pa.nulls(n, pa.int64()), pa.array(rows.seed), binary_rows(rows.after), binary_rows(rows.before),
-        pa.array(rows.pos)], names=[c.split()[0] for c in _MARK.split(", ")])
-
+            count = picks.field("n").to_numpy()
+            own = np.repeat(np.repeat(np.arange(end - first), part.value_lengths().to_numpy()), count)
+            begin = np.repeat(picks.field("begin").to_numpy() - np.cumsum(count) + count, count) + np.arange(len(own))
+            whole = words.first[own] + begin + min_words <= words.first[own + 1]  # rows may share an id
+            own, begin = own[whole], begin[whole]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_hashes(words, words.first[own] + begin, min_words)),
+                 batch.column("id")[first:end].take(pa.array(own)), pa.array(begin.astype(np.int32))],
+                names=["stretch", "doc", "begin"])
 
-def _compare(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Compare neighbours of the sorted suffixes.
 
-    Neighbours that share a passage form a run.  Each row of a run is compared
-    with the run's earliest row, so one occurrence stays whole; a row that
-    shares less with it is compared with its neighbour instead.  Marks always
-    refer to an earlier place, so every marked word survives somewhere.
-    """
-    lead = last = None  # of the run that is open at a batch's end
-    first_run = True
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = _Rows.read(batch)
-        if last is None:
-            yield _edges(rows.take(slice(0, 1)))
-        else:  # the open run's rows come before the batch
-            rows = lead.join(last).join(rows)
-        n = len(rows.seed)
-        i = np.arange(1, n)
-        left, right = rows.match(i, i - 1)
-        near = (rows.seed[i] == rows.seed[i - 1]) & (left + right >= min_words)
-        if last is not None:
-            near[0] = True  # the open run's earliest and last row belong together
-        run = np.concatenate([[0], np.cumsum(~near)])
-        order = np.lexsort((rows.pos, rows.doc, run))
-        leads = order[np.searchsorted(run[order], np.arange(run[-1] + 1))]
-        own = leads[run]
-        behind = np.flatnonzero(rows.later(np.arange(n), own))
-        left, right = rows.match(behind, own[behind])
-        enough = left + right >= min_words
-        yield _marks(rows, behind[enough], own[behind][enough])
-        weak = np.zeros(n, bool)
-        weak[behind[~enough]] = True
-        pair = i[near & (weak[i] | weak[i - 1])]
-        later = rows.later(pair, pair - 1)
-        one, two = np.where(later, pair, pair - 1), np.where(later, pair - 1, pair)
-        left, right = rows.match(one, two)
-        enough = (left + right >= min_words) & rows.later(one, two)
-        yield _marks(rows, one[enough], two[enough])
-        if first_run and run[-1]:
-            yield _edges(rows.take(leads[:1]))
-            first_run = False
-        lead, last = rows.take(leads[-1:]), rows.take(slice(n - 1, n))
-    if last is not None:
-        yield _edges(lead.join(last))
+def _with_first(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose key occurs again, with ``first``, the earliest place (doc, begin) of that key."""
+    firsts = rows.groupBy(key).agg(F.min(F.struct("doc", "begin")).alias("first"), F.count("*").alias("rows"))
+    return rows.join(firsts.filter("rows > 1").drop("rows"), key)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -212,25 +118,25 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     folder = run_dir(spark, "repeated-passages")
     texts = docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()) \
         .select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    texts.mapInArrow(_find_seeds, "doc long, seed long, pos int").write.parquet(f"{folder}/seeds")
-    found = spark.read.parquet(f"{folder}/seeds")
-    common = found.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed")
-    chosen = found.join(common, "seed").groupBy("doc") \
-        .agg(F.collect_set(F.struct("seed", "pos")).alias("chosen"))
-    key = ["seed", "after", "doc", "pos"]
+    texts.mapInArrow(partial(_find_blocks, min_words=min_words), _BLOCK).write.parquet(f"{folder}/blocks")
+    found = spark.read.schema(_BLOCK).parquet(f"{folder}/blocks")
+    common = (found.groupBy("seed")
+              .agg(F.count("*").alias("rows"), (F.min("block") < F.max("block")).alias("mixed"))
+              .filter("rows > 1").select("seed", "mixed"))
+    found.join(common, "seed").drop("seed").write.parquet(f"{folder}/common")
+    shared = spark.read.parquet(f"{folder}/common")
+    later = F.struct("doc", "begin") > F.col("first")
+    copies = _with_first(shared, "block").filter(later).select(
+        "doc", "begin", (F.col("begin") + F.col("n") + min_words - 1).alias("stop"), F.col("first.doc").alias("source"))
+    chosen = (shared.filter("mixed").groupBy("block").agg(F.min(F.struct("doc", "begin", "n")).alias("first"))
+              .groupBy("first.doc").agg(F.collect_set(F.struct("first.begin", "first.n")).alias("chosen")))
     (texts.join(chosen, F.col("id") == F.col("doc")).select("id", "text", "chosen")
-     .mapInArrow(partial(_suffixes, min_words=min_words), _SUFFIX)
-     .repartitionByRange(*key).sortWithinPartitions(*key)
-     .mapInArrow(partial(_compare, min_words=min_words), _MARK)
-     .write.parquet(f"{folder}/marks"))
-    marks = spark.read.schema(_MARK).parquet(f"{folder}/marks")
-    across = (marks.filter("edge").select("seed", "after", "before", "doc", "pos")
-              .repartition(1).sortWithinPartitions(*key)  # at most four rows per partition above
-              .mapInArrow(partial(_compare, min_words=min_words), _MARK))
-    marks = marks.filter("not edge").unionByName(across.filter("not edge")) \
-        .groupBy("doc", "begin", "stop").agg(F.min("source").alias("source"))
+     .mapInArrow(partial(_stretches, min_words=min_words), _STRETCH).write.parquet(f"{folder}/stretches"))
+    again = _with_first(spark.read.schema(_STRETCH).parquet(f"{folder}/stretches"), "stretch").filter(later).select(
+        "doc", "begin", (F.col("begin") + min_words).alias("stop"), F.col("first.doc").alias("source"))
     before = Window.partitionBy("doc").orderBy("begin", "stop")
-    joined = (marks.withColumn("reach", F.max("stop").over(before.rowsBetween(Window.unboundedPreceding, -1)))
+    joined = (copies.unionByName(again)
+              .withColumn("reach", F.max("stop").over(before.rowsBetween(Window.unboundedPreceding, -1)))
               .withColumn("island", F.sum((F.coalesce("reach", F.lit(-1)) < F.col("begin")).cast("int"))
                           .over(before.rowsBetween(Window.unboundedPreceding, 0))))
     return (joined.groupBy("doc", "island")

@@ -28,6 +28,29 @@ def test_passages_are_found_whole_and_one_copy_stays(spark):
         assert cut[i] == [w for k, w in enumerate(text.split(", ")) if not begin <= k < end]
 
 
+def test_partly_shared_passages_match_brute_force(spark):
+    rng = random.Random(4)
+    texts = []
+    for n in (55, 60, 75, 120):
+        for _ in range(4):
+            passage = words(rng, n)
+            parts = [passage[rng.randint(1, n - 45):] for _ in range(12)]  # many share only the end, often too little
+            parts += [passage[:rng.randint(45, n)] for _ in range(4)] + [passage] * 3
+            for _ in range(3):
+                parts.append([w if rng.random() > 0.02 else words(rng, 1)[0] for w in passage])
+            texts += [words(rng, rng.randint(0, 50)) + part + words(rng, rng.randint(0, 50)) for part in parts]
+    rng.shuffle(texts)
+    first, expected = {}, set()
+    for i, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            if first.setdefault(tuple(text[at:at + 50]), (i, at)) != (i, at):
+                expected |= {(i, k) for k in range(at, at + 50)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = repeated_passages(docs.repartition(4)).collect()
+    assert all(r.first_id < r.doc_id for r in found)
+    assert {(r.doc_id, k) for r in found for k in range(r.begin_word, r.end_word)} == expected
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     long = " ".join(words(rng, 60))
