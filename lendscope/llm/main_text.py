@@ -4,6 +4,7 @@ Every page scores its containers by the text they hold outside links and page
 furniture.  The pages of a host vote for tag-and-class paths, with numbers in
 names left out so that generated names agree, and each page is then extracted
 from the path that won.  A page without that path uses its own best container.
+Titles, introductions and other text around that container are taken in too.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ class PageBlocks(HTMLParser):
         self.open: list[tuple[str, str, bool]] = []  # tag, path so far, inside furniture
         self.blocks: list[tuple[str, tuple[int, ...], int]] = []  # text, containers, characters in links
         self.paths: list[str] = []  # of every container, in page order
+        self.parents: list[int] = []  # the container around each container, -1 for none
         self.around: list[int] = []
         self.text: list[str] = []
         self.linked = 0
@@ -91,6 +93,7 @@ class PageBlocks(HTMLParser):
         path = f"{above[1]}/{tag}.{classes}".rstrip(".") if tag in BLOCKS else above[1]
         self.open.append((tag, path, hidden or above[2]))
         if tag in CONTAINERS:
+            self.parents.append(self.around[-1] if self.around else -1)
             self.around.append(len(self.paths))
             self.paths.append("" if self.open[-1][2] else path)
 
@@ -127,13 +130,38 @@ class PageBlocks(HTMLParser):
                 out[path] = out.get(path, 0.0) + value
         return out
 
+    def widen(self, inside: set[int]) -> list[str]:
+        """Blocks in the containers ``inside`` and the article's text around them.
+
+        Each container further out adds its text, except from containers that hold
+        mostly links, until one would add more than there is already.
+        """
+        kept = {i for i, (_, around, _) in enumerate(self.blocks) if inside.intersection(around)}
+        size = sum(len(self.blocks[i][0]) for i in kept)
+        seen = set(kept)
+        while len(seen) < len(self.blocks) and (inside := {self.parents[i] for i in inside} - {-1}):
+            groups: dict[int, list[int]] = {}
+            for i, (_, around, _) in enumerate(self.blocks):
+                if i not in seen and inside.intersection(around):
+                    groups.setdefault(around[-1], []).append(i)
+                    seen.add(i)
+            more = [i for group in groups.values() for i in group
+                    if 2 * sum(self.blocks[k][2] for k in group) <= sum(len(self.blocks[k][0]) for k in group)]
+            added = sum(len(self.blocks[i][0]) for i in more)
+            if added > size:
+                break
+            kept.update(more)
+            size += added
+        return [self.blocks[i][0] for i in sorted(kept)]
+
     def extract(self, path: str | None) -> str:
-        """Blocks inside containers of ``path``, or of the page's best one, or all."""
+        """The article in and around containers of ``path``, or of the page's best one, or all blocks."""
         if path not in self.paths:
             votes = self.votes()
             path = max(votes, key=lambda p: (votes[p], p)) if votes else None
-        inside = {i for i, p in enumerate(self.paths) if p == path}
-        return "\n".join(text for text, around, _ in self.blocks if path is None or inside.intersection(around))
+        if path is None:
+            return "\n".join(text for text, *_ in self.blocks)
+        return "\n".join(self.widen({i for i, p in enumerate(self.paths) if p == path}))
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,8 +190,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page (page_id, url, html): page_id, url, text and n_chars.
 
     Character references are decoded, white space inside a block becomes one
-    space, and blocks are joined by a line break.  Nothing else is dropped or
-    shortened.  A NULL or empty page gives an empty text; pages without a URL
+    space, and blocks are joined by a line break.  Nothing else in the article is
+    dropped or shortened.  A NULL or empty page gives an empty text; pages without a URL
     vote together.  Repeated rows and rows without an id come back like others.
     """
     ship_package(pages.sparkSession)

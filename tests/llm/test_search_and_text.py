@@ -53,6 +53,17 @@ def test_main_text_uses_the_hosts_container(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_main_text_keeps_what_stands_around_the_body(spark):
+    long = "A long paragraph of the article goes on and on. " * 20
+    body = f"<article><h1>Title</h1><p>Intro</p><div class=body><p>{long}</div><div><a href=/>More stories</a></div></article>"
+    chapters = "<main><h1>Title</h1><p>Intro</p>" + f"<section><p>{long}</section>" * 3 + "</main>"
+    pages = [(n, f"https://{n % 2}.example/{n}", (body, chapters)[n % 2]) for n in range(6)]
+    found = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(found) == 6
+    for row in found:
+        assert row.text.split("\n") == ["Title", "Intro"] + [long.strip()] * (3 if row.page_id % 2 else 1)
+
+
 def brute_segments(score):
     """All maximal scoring segments by their definition, from the best one outwards."""
     if not len(score) or max(score) <= 0:
