@@ -3,7 +3,8 @@
 Every page scores its containers by the text they hold outside links and page
 furniture.  The pages of a host vote for tag-and-class paths, with numbers in
 names left out so that generated names agree, and each page is then extracted
-from the path that won.  A page without that path uses its own best container.
+from the path that won.  A page uses its own best container instead if the path
+is missing there or holds less than half as much text, or if it has no host.
 Titles, introductions and other text around that container are taken in too.
 """
 
@@ -130,6 +131,14 @@ class PageBlocks(HTMLParser):
                 out[path] = out.get(path, 0.0) + value
         return out
 
+    def inside(self, path: str) -> set[int]:
+        return {i for i, p in enumerate(self.paths) if p == path}
+
+    def held(self, path: str) -> int:
+        """Characters outside links in containers of ``path``."""
+        inside = self.inside(path)
+        return sum(len(text) - linked for text, around, linked in self.blocks if inside.intersection(around))
+
     def widen(self, inside: set[int]) -> list[str]:
         """Blocks in the containers ``inside`` and the article's text around them.
 
@@ -155,13 +164,17 @@ class PageBlocks(HTMLParser):
         return [self.blocks[i][0] for i in sorted(kept)]
 
     def extract(self, path: str | None) -> str:
-        """The article in and around containers of ``path``, or of the page's best one, or all blocks."""
-        if path not in self.paths:
-            votes = self.votes()
-            path = max(votes, key=lambda p: (votes[p], p)) if votes else None
+        """The article in and around containers of ``path``, or of the page's best one, or all blocks.
+
+        ``path`` counts only if it holds at least half as much text as the best one.
+        """
+        votes = self.votes()
+        best = max(votes, key=lambda p: (votes[p], p)) if votes else None
+        if path not in self.paths or best and path != best and 2 * self.held(path) < self.held(best):
+            path = best
         if path is None:
             return "\n".join(text for text, *_ in self.blocks)
-        return "\n".join(self.widen({i for i, p in enumerate(self.paths) if p == path}))
+        return "\n".join(self.widen(self.inside(path)))
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,14 +204,14 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by a line break.  Nothing else in the article is
-    dropped or shortened.  A NULL or empty page gives an empty text; pages without a URL
-    vote together.  Repeated rows and rows without an id come back like others.
+    dropped or shortened.  A NULL or empty page gives an empty text; pages without a host
+    in their URL are judged alone.  Repeated rows and rows without an id come back like others.
     """
     ship_package(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
                         F.coalesce("html", F.lit("")).alias("html"),
                         F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]*)", 1)).alias("host"))
-    votes = (rows.select("host", "html").mapInArrow(_vote, "host string, path string, votes double")
+    votes = (rows.filter("host != ''").select("host", "html").mapInArrow(_vote, "host string, path string, votes double")
              .groupBy("host", "path").agg(F.round(F.sum("votes"), 6).alias("votes")))
     winners = votes.groupBy("host").agg(F.max(F.struct("votes", "path")).alias("best")) \
         .select("host", F.col("best.path").alias("path"))

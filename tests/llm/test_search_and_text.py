@@ -64,6 +64,19 @@ def test_main_text_keeps_what_stands_around_the_body(spark):
         assert row.text.split("\n") == ["Title", "Intro"] + [long.strip()] * (3 if row.page_id % 2 else 1)
 
 
+def test_main_text_of_pages_unlike_their_host(spark):
+    long = "A long paragraph of the article goes on and on. " * 20
+    usual = f"<body><div class=story><p>{long}</p></div></body>"
+    other = ("<body><div class=story><p>Short teaser</p></div>"
+             f"<div class=report><p>{long}</p><p>{long}</p></div></body>")
+    pages = [(n, f"https://h.example/{n}", usual) for n in range(5)] + [(5, "https://h.example/5", other)]
+    pages += [(n, None, usual) for n in range(6, 9)] + [(9, None, other)]
+    found = {r.page_id: r.text for r in
+             main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(found[n] == long.strip() for n in (0, 1, 2, 3, 4, 6, 7, 8))
+    assert found[5] == found[9] == "\n".join(["Short teaser", long.strip(), long.strip()])
+
+
 def brute_segments(score):
     """All maximal scoring segments by their definition, from the best one outwards."""
     if not len(score) or max(score) <= 0:
