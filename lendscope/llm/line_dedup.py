@@ -4,7 +4,8 @@ A line is the set of its lower-case words, ordered from rare to common.  Two
 lines of Jaccard similarity t share a word in their prefixes, the first
 n - ceil(t n) + 1 words.  Lengths, the places of the shared word and a 64-bit
 parity map of the words rule out most pairs that share one; the others are
-verified exactly, and of similar lines only the earliest stays.
+verified exactly.  Equal sets are compared once and count as many times as they
+occur.  A line is to be removed if an earlier line is similar to it.
 
 Rarity comes from counts of hashed words in a table of fixed size over all
 documents.  Any order that all lines follow gives right results; a finer one
@@ -21,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.similar_sets import similar_classes
+from lendscope.llm.components import connected_components
+from lendscope.llm.similar_sets import jaccard
 from lendscope.llm.words import Words, mix, word_slices
-from lendscope.session import run_dir, ship_package
+from lendscope.session import materialize, run_dir, ship_package
 from lendscope.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -108,14 +110,27 @@ def _plausible(similarity: float, a: str, b: str) -> Column:
             & (differ <= size_a + size_b - 2 * least))
 
 
+def _similar_sets(sets: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
+    """(a, b) of all pairs of different sets that are similar, each pair once."""
+    prefixes = sets.mapInArrow(partial(_prefixes, counts=counts, similarity=similarity),
+                               "bucket long, id long, size int, place int, bits long")
+    pairs = (prefixes.alias("one").join(prefixes.alias("two"), F.col("one.bucket") == F.col("two.bucket"))
+             .filter((F.col("one.id") < F.col("two.id")) & _plausible(similarity, "one", "two"))
+             .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
+    left = sets.select(F.col("id").alias("a"), F.col("members").alias("left"))
+    right = sets.select(F.col("id").alias("b"), F.col("members").alias("right"))
+    return materialize(pairs.join(left, "a").join(right, "b")
+                       .filter(jaccard("left", "right") >= similarity).select("a", "b"))
+
+
 def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   similarity: float = SIMILARITY) -> DataFrame:
-    """The class of every line that has words.
+    """The class and the similar lines of every line that has words.
 
     Columns: ``id_col``, line (from 0), first_id and first_line (the class's
-    earliest line, by id and then line), class_size (lines in it), kept (true for
-    that earliest line).  Lines whose word sets have a Jaccard similarity of at
-    least ``similarity`` are in one class, directly or in steps.
+    earliest line, by id and then line), class_size (lines in it), links (other
+    lines similar to this one), kept (false if one of these is earlier).  Lines whose word sets have a Jaccard similarity of at
+    least ``similarity`` are similar; a class holds lines that are so directly or in steps.
 
     Lines without words and NULL texts have no rows.  Documents without an id
     come last in the order.  Of repeated rows' lines all but one are not kept,
@@ -127,26 +142,30 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     folder = run_dir(spark, "similar-lines")
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
-    texts.mapInArrow(_lines, _LINE).write.parquet(f"{folder}/lines")
-    lines = spark.read.schema(_LINE).parquet(f"{folder}/lines")
+    found = texts.mapInArrow(_lines, _LINE)
+    found.select("doc", "line", "id").write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
     table = (texts.select("text").mapInArrow(_word_counts, "slot int, n long")
-             .groupBy("slot").agg(F.least(F.sum("n"), F.lit(2 ** 31 - 1)).cast("int").alias("n")).toPandas())
+             .groupBy("slot").agg(F.least(F.sum("n"), F.lit(2 ** 31 - 1)).cast("int").alias("n")).toArrow())
     counts = np.zeros(SLOTS, np.int32)
-    counts[table["slot"]] = table["n"]
-    sets = lines.select("id", "members").dropDuplicates(["id"])
-    sets.write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    prefixes = sets.mapInArrow(partial(_prefixes, counts=counts, similarity=similarity),
-                               "bucket long, id long, size int, place int, bits long")
-    labels = similar_classes(prefixes, sets, similarity, partial(_plausible, similarity))
-    placed = (lines.select("doc", "line", "id").join(labels, "id", "left")
-              .select("doc", "line", F.coalesce("label", "id").alias("label")))
+    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
+    found.select("id", "members").dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
+    links = _similar_sets(spark.read.parquet(f"{folder}/sets"), counts, similarity)
+    links = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+
     place = F.struct(F.col("doc").isNull().alias("none"), "doc", "line")
-    firsts = placed.groupBy("label").agg(F.min(place).alias("first"), F.count("*").alias("class_size"))
-    return (placed.join(firsts, "label")
-            .select(F.col("doc").alias(id_col), "line", F.col("first.doc").alias("first_id"),
-                    F.col("first.line").alias("first_line"), "class_size",
-                    (F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("line") == F.col("first.line"))).alias("kept")))
+    sets = materialize(lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    near = (links.join(sets.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id"))
+            .agg(F.min("first").alias("near"), F.sum("n").alias("others")))
+    labelled = materialize(sets.join(near, "id", "left").join(connected_components(links), "id", "left")
+                           .withColumn("label", F.coalesce("label", "id")))
+    classes = labelled.groupBy("label").agg(F.min("first").alias("class"), F.sum("n").alias("class_size"))
+    facts = materialize(labelled.join(classes, "label").select(
+        "id", "class", "class_size", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("links"),
+        F.least("first", "near").alias("earliest")))
+    return lines.join(facts, "id").select(
+        F.col("doc").alias(id_col), "line", F.col("class.doc").alias("first_id"), F.col("class.line").alias("first_line"),
+        "class_size", "links", (place <= F.col("earliest")).alias("kept"))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,6 +99,13 @@ def test_near_rows_without_id_stay(spark):
     assert sorted(str(r.doc_id) for r in drop_near_duplicates(table(spark, rows)).collect()) == ["1", "None", "None"]
 
 
+def test_lines_count_their_links_and_go_only_for_earlier_ones(spark):
+    a, b, c = (" ".join(f"w{k}" for k in range(n, n + 19)) for n in (0, 2, 4))  # a~b and b~c, not a~c
+    rows = [(1, a), (2, c), (3, b), (4, b), (5, "other")]
+    found = {r.doc_id: (r.links, r.kept, r.first_id) for r in similar_lines(table(spark, rows)).collect()}
+    assert found == {1: (2, True, 1), 2: (2, True, 1), 3: (3, False, 1), 4: (3, False, 1), 5: (0, True, 5)}
+
+
 def test_line_classes_match_brute_force(spark):
     rng = random.Random(9)
     base = [sentence(rng, rng.randint(1, 25)).split() for _ in range(25)]
@@ -116,5 +123,9 @@ def test_line_classes_match_brute_force(spark):
     lines = {k: v for k, v in lines.items() if v}
     links = [(a, b) for a, b in combinations(lines, 2) if len(lines[a] & lines[b]) >= 0.8 * len(lines[a] | lines[b]) - 1e-9]
     expected = classes(lines, links)
-    found = {(r.doc_id, r.line): (r.first_id, r.first_line) for r in similar_lines(table(spark, rows)).collect()}
+    result = similar_lines(table(spark, rows)).collect()
+    found = {(r.doc_id, r.line): (r.first_id, r.first_line) for r in result}
     assert found == expected
+    linked = {n: [b if a == n else a for a, b in links if n in (a, b)] for n in lines}
+    assert {(r.doc_id, r.line): (r.links, r.kept) for r in result} \
+        == {n: (len(others), all(n < m for m in others)) for n, others in linked.items()}
