@@ -51,6 +51,18 @@ def test_partly_shared_passages_match_brute_force(spark):
     assert {(r.doc_id, k) for r in found for k in range(r.begin_word, r.end_word)} == expected
 
 
+def test_later_copies_longer_than_the_earliest_are_found_whole(spark):
+    rng = random.Random(6)
+    rows, expected = [], {}
+    for _ in range(20):
+        passage, i = words(rng, 75), len(rows)
+        for part in (passage[8:68], passage, passage, passage):
+            rows.append((len(rows), " ".join(words(rng, 20) + part + words(rng, 20))))
+        expected |= {i + 1: (28, 88), i + 2: (20, 95), i + 3: (20, 95)}
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.begin_word, r.end_word) for r in found} == expected
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     long = " ".join(words(rng, 60))
