@@ -1,14 +1,14 @@
 """Cohort discovery: nearest-centre assignment, k-means fits and silhouettes.
 
-Points are WoE vectors.  Because each WoE feature takes one of its few bin
-values, the vectors lie on a finite grid: the number of distinct vectors is
-bounded by the product of the features' bin counts, not by the number of
-borrowers.  K-means and the exact Euclidean silhouette therefore run on the
-distinct vectors with their multiplicities as weights.
+Points are WoE vectors.  Each WoE feature takes one of its few bin values, so
+there are far fewer distinct vectors than borrowers.  K-means and the exact
+Euclidean silhouette run on the distinct vectors with their multiplicities as
+weights.
 """
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
@@ -16,9 +16,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.operators.silhouettes import silhouettes
+from lendscope.session import materialize
+
 WOE_FEATURES = ["woe_balance", "woe_region_code", "woe_utilization", "woe_days_past_due"]
-# Largest number of distinct vectors the exact silhouette accepts.
-MAX_DISTINCT_POINTS = 200_000
+POINTS_PER_PARTITION = 200_000  # distinct vectors in one partition of a k-means fit
 MAX_CENTRES = 10_000
 
 
@@ -65,93 +67,70 @@ def cohort_profile(snapshot: DataFrame, cohorts: DataFrame, target: str = "targe
                         F.try_divide(F.col("defaults").cast("double"), F.col("borrowers"))))
 
 
-def weighted_points(points: DataFrame, features: list[str],
-                    extra: list[str] | None = None) -> DataFrame:
-    """Distinct vectors (plus ``extra`` columns) with their multiplicity ``w``."""
-    return points.groupBy(*(extra or []), *features).agg(F.count(F.lit(1)).alias("w"))
+def weighted_points(points: DataFrame, features: list[str]) -> DataFrame:
+    """Distinct vectors with their multiplicity ``w``."""
+    return points.groupBy(*features).agg(F.count(F.lit(1)).alias("w"))
 
 
 def silhouette(assigned: DataFrame, features: list[str] = WOE_FEATURES,
-               cohort: str = "cohort", max_distinct: int = MAX_DISTINCT_POINTS) -> DataFrame:
+               cohort: str = "cohort") -> DataFrame:
     """Mean Euclidean silhouette of all points, duplicates included.
 
-    For each distinct (vector, cohort) and each cohort, the weighted sum of
-    distances to that cohort's distinct members is an ``aggregate`` over the
-    cohort's member array.  The arrays hold distinct vectors only, so their
-    size is bounded by the vector grid; the check below enforces it.
     Returns one row ``(silhouette, n_borrowers, n_cohorts)``.
     """
-    spark = assigned.sparkSession
-    pts = weighted_points(assigned.select(cohort, *features), features, [cohort]) \
-        .withColumnRenamed("w", "_w").cache()
-    n_distinct = pts.count()
-    if n_distinct > max_distinct:
-        pts.unpersist()
-        raise ValueError(f"{n_distinct} distinct points exceed the exact silhouette bound "
-                         f"{max_distinct}")
-    cohort_ids = [r[0] for r in pts.select(cohort).distinct().collect()]
-    if len(cohort_ids) < 2:
-        total = pts.agg(F.sum("_w")).first()[0] or 0
-        pts.unpersist()
-        return spark.createDataFrame([(None, int(total), len(cohort_ids))],
-                                     "silhouette double, n_borrowers bigint, n_cohorts int")
-    members = pts.groupBy(F.col(cohort).alias("_other")).agg(
-        F.collect_list(F.struct(*[F.col(f).alias(f"_m{i}") for i, f in enumerate(features)],
-                                F.col("_w").alias("_mw"))).alias("_members"),
-        F.sum("_w").alias("_size"))
-    pairs = (pts.withColumn("_other", F.explode(F.array(*[F.lit(c) for c in cohort_ids])))
-                .join(F.broadcast(members), "_other"))
-
-    def dist(m):
-        sq = sum((m[f"_m{i}"] - F.col(f)) * (m[f"_m{i}"] - F.col(f)) for i, f in enumerate(features))
-        return m["_mw"] * F.sqrt(sq)
-
-    total = F.aggregate("_members", F.lit(0.0), lambda acc, m: acc + dist(m))
-    own = F.col(cohort) == F.col("_other")
-    scored = pairs.select(cohort, *features, "_w", own.alias("_own"), "_size",
-                          total.alias("_dsum"))
-    per_point = scored.groupBy(cohort, *features, "_w").agg(
-        F.max(F.when(F.col("_own"), F.col("_size"))).alias("_own_size"),
-        F.max(F.when(F.col("_own"), F.col("_dsum"))).alias("_own_dsum"),
-        F.min(F.when(~F.col("_own"), F.col("_dsum") / F.col("_size"))).alias("_b"))
-    a = F.col("_own_dsum") / (F.col("_own_size") - 1)
-    mx = F.greatest(a, F.col("_b"))
-    s = (F.when(F.col("_own_size") <= 1, F.lit(0.0))
-          .when(mx == 0, F.lit(0.0))
-          .otherwise((F.col("_b") - a) / mx))
-    result = per_point.agg(
-        (F.sum(F.col("_w") * s) / F.sum("_w")).alias("silhouette"),
-        F.sum("_w").cast("long").alias("n_borrowers"),
-        F.lit(len(cohort_ids)).cast("int").alias("n_cohorts"))
-    return result
+    found = silhouettes(assigned, features, [cohort])
+    return assigned.sparkSession.createDataFrame(
+        found, "silhouette double, n_borrowers bigint, n_cohorts int")
 
 
-def fit_kmeans(points: DataFrame, k: int, features: list[str] = WOE_FEATURES,
-               restarts: int = 10, seed: int = 42, max_iter: int = 300,
-               parallelism: int = 4) -> tuple[dict[int, list[float]], float]:
-    """Best of ``restarts`` seeded k-means fits on the distinct weighted points.
+def training_points(points: DataFrame, features: list[str]) -> DataFrame:
+    """Distinct vectors with weights, laid out by their values alone.
 
-    Returns ``({cohort: centre}, cost)``, cohorts numbered 0..k-1 by the
-    lexicographic order of their centre vectors, so labels are stable.
+    Seeded k-means starts depend on the order of rows, so rows are dealt and
+    sorted by vector: the same points always give the same centres.
     """
-    data = (weighted_points(points.select(*features), features)
-            .select(array_to_vector(F.array(*[F.col(f).cast("double") for f in features]))
-                    .alias("features"), F.col("w").cast("double").alias("w"))
-            .cache())
-    data.count()
+    distinct = materialize(weighted_points(points.select(*features), features))
+    parts = max(1, math.ceil(distinct.count() / POINTS_PER_PARTITION))
+    return (distinct.repartition(parts, *features).sortWithinPartitions(*features)
+            .withColumn("features", array_to_vector(F.array(*[F.col(f).cast("double") for f in features])))
+            .withColumn("w", F.col("w").cast("double")))
 
-    def one(i):
+
+def best_fits(data: DataFrame, ks: list[int], restarts: int, seed: int, max_iter: int = 300,
+              parallelism: int = 8) -> dict[int, tuple[dict[int, list[float]], float]]:
+    """``{k: ({cohort: centre}, cost)}``: for each k the best of ``restarts`` seeded fits.
+
+    ``data`` comes from ``training_points`` and should be cached.  Fits are
+    independent Spark jobs and run concurrently.
+    """
+    def one(task):
+        k, i = task
         km = KMeans(k=k, seed=seed + i, weightCol="w", maxIter=max_iter, tol=0.0,
                     initMode="k-means||", featuresCol="features")
         model = km.fit(data)
-        return model.summary.trainingCost, i, [list(map(float, c)) for c in model.clusterCenters()]
+        return k, model.summary.trainingCost, i, [list(map(float, c)) for c in model.clusterCenters()]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fits = list(pool.map(one, [(k, i) for k in sorted(ks, reverse=True) for i in range(restarts)]))
+    out = {}
+    for k in ks:
+        _, cost, _, centres = min((f for f in fits if f[0] == k), key=lambda f: (f[1], f[2]))
+        out[k] = dict(enumerate(sorted(centres))), float(cost)
+    return out
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, restarts))) as pool:
-        fits = list(pool.map(one, range(restarts)))
-    data.unpersist()
-    cost, _, centres = min(fits, key=lambda t: (t[0], t[1]))
-    ordered = sorted(centres)
-    return {i: c for i, c in enumerate(ordered)}, float(cost)
+
+def fit_kmeans(points: DataFrame, k: int, features: list[str] = WOE_FEATURES,
+               restarts: int = 10, seed: int = 42) -> tuple[dict[int, list[float]], float]:
+    """Best of ``restarts`` seeded k-means fits on the distinct weighted points.
+
+    Returns ``({cohort: centre}, cost)``, cohorts numbered 0..k-1 by the
+    lexicographic order of their centre vectors, so labels are stable.
+    """
+    data = training_points(points, features).cache()
+    try:
+        return best_fits(data, [k], restarts, seed)[k]
+    finally:
+        data.unpersist()
 
 
 def centres_table(spark, centres: dict[int, list[float]], features: list[str]) -> DataFrame:
@@ -161,30 +140,26 @@ def centres_table(spark, centres: dict[int, list[float]], features: list[str]) -
 
 
 def select_k(points: DataFrame, ks: range = range(2, 11), features: list[str] = WOE_FEATURES,
-             restarts: int = 10, seed: int = 42, parallelism: int = 3
-             ) -> tuple[DataFrame, dict[int, list[float]]]:
+             restarts: int = 10, seed: int = 42) -> tuple[DataFrame, dict[int, list[float]]]:
     """Silhouette of the best k-means fit for each k; the best k is ``chosen``.
 
-    k values at or above the number of distinct points are skipped.  The fits
-    for different k are independent Spark jobs and run concurrently.  Returns
-    the ``(k, silhouette, chosen)`` table and the centres of the chosen k.
+    k values at or above the number of distinct points are skipped.  All fits
+    share one table of distinct points, and one pass over pairs of its blocks
+    scores every k.  Returns the ``(k, silhouette, chosen)`` table and the
+    centres of the chosen k.
     """
-    spark = points.sparkSession
-    pts = points.select(*features).cache()
-    n_distinct = pts.distinct().count()
+    data = training_points(points, features).cache()
+    n_distinct = data.count()
     candidates = [k for k in ks if k < n_distinct]
-
-    def evaluate(k):
-        centres, _ = fit_kmeans(pts, k, features, restarts, seed)
-        score = silhouette(assign_cohort(pts, centres, features), features).first()[0]
-        return k, score, centres
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = list(pool.map(evaluate, candidates))
-    pts.unpersist()
-    if not fitted:
+    if not candidates:
+        data.unpersist()
         raise ValueError("too few distinct points to form two cohorts")
-    best = max(fitted, key=lambda t: (t[1] if t[1] is not None else float("-inf"), -t[0]))[0]
-    table = spark.createDataFrame([(k, s, k == best) for k, s, _ in fitted],
-                                  "k int, silhouette double, chosen boolean")
-    return table, next(c for k, _, c in fitted if k == best)
+    fits = best_fits(data, candidates, restarts, seed)
+    labelled = data.select(*features, "w", *[nearest_centre(fits[k][0], features).alias(f"cohort_{k}")
+                                             for k in candidates])
+    scores = [s for s, _, _ in silhouettes(labelled, features, [f"cohort_{k}" for k in candidates], "w")]
+    data.unpersist()
+    best = max(zip(candidates, scores), key=lambda t: (t[1] if t[1] is not None else float("-inf"), -t[0]))[0]
+    table = points.sparkSession.createDataFrame([(k, s, k == best) for k, s in zip(candidates, scores)],
+                                                "k int, silhouette double, chosen boolean")
+    return table, fits[best][0]

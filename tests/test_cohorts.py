@@ -1,7 +1,9 @@
 """Nearest-centre assignment and the exact silhouette against brute force."""
 
 import numpy as np
-from lendscope.operators import cohorts
+import pytest
+
+from lendscope.operators import cohorts, silhouettes
 
 FEATURES = ["a", "b"]
 
@@ -33,6 +35,27 @@ def test_silhouette_matches_pairwise_definition(spark):
     assert got.n_borrowers == 150 and got.n_cohorts == len(set(labels))
 
 
+@pytest.mark.parametrize("block", [7, 64])
+def test_blocks_of_points_give_the_pairwise_silhouettes(spark, monkeypatch, block):
+    monkeypatch.setattr(silhouettes, "BLOCK_POINTS", block)  # many blocks, some of them empty
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(150, 2)).round(1)
+    x = np.vstack([x, x[:20], x[:20]])
+    one, two = (x[:, 0] > 0).astype(int) * 5, np.arange(len(x)) % 3 - 1
+    two[7] = 9  # alone in its cohort
+    df = spark.createDataFrame([(float(a), float(b), int(c), int(d), 1) for (a, b), c, d in zip(x, one, two)],
+                               "a double, b double, one int, two int, single int")
+    got = silhouettes.silhouettes(df, FEATURES, ["one", "single", "two"])
+    assert [g[1:] for g in got] == [(190, 2), (190, 1), (190, 4)] and got[1][0] is None
+    assert abs(got[0][0] - brute_silhouette(x, one)) < 1e-9
+    assert abs(got[2][0] - brute_silhouette(x, two)) < 1e-9
+
+
+def test_no_points_have_no_silhouette(spark):
+    df = spark.createDataFrame([], "a double, b double, cohort int")
+    assert tuple(cohorts.silhouette(df, FEATURES).first()) == (None, 0, 0)
+
+
 def test_single_cohort_gives_null(spark):
     df = spark.createDataFrame([(0.0, 1.0, 0), (1.0, 1.0, 0)], "a double, b double, cohort int")
     assert cohorts.silhouette(df, FEATURES).first().silhouette is None
@@ -59,6 +82,14 @@ def test_kmeans_recovers_planted_groups(spark):
     assert cost > 0
 
 
+def test_same_points_in_another_order_give_the_same_centres(spark):
+    rng = np.random.default_rng(3)
+    pts = [tuple(map(float, p)) for p in rng.normal(size=(300, 2)).round(1)]
+    fits = [cohorts.fit_kmeans(spark.createDataFrame(p, "a double, b double").repartition(n), 4, FEATURES, 2, 7)
+            for p, n in ((pts, 3), (pts[::-1], 5))]
+    assert fits[0] == fits[1]
+
+
 def test_select_k_finds_the_planted_number_of_groups(spark):
     rng = np.random.default_rng(4)
     centres = np.array([[0.0, 0.0], [4.0, 4.0], [0.0, 4.0]])
