@@ -29,6 +29,14 @@ LAMBDA_FLOOR, OMEGA_FLOOR = 0.01, 0.0
 SINGULAR_TOL = 1e-12
 
 
+def _kappa() -> Column:
+    """Slope of the volatility fit, bounded below, from n_pairs, sxx and sxy."""
+    slope = F.try_divide(F.col("sxy"), F.col("sxx"))
+    return (F.when(F.col("n_pairs") == 0, F.lit(KAPPA_NO_PAIRS))
+             .when((F.col("sxx") == 0) | (slope <= 0) | slope.isNull(), F.lit(KAPPA_NOT_POSITIVE))
+             .otherwise(slope))
+
+
 def calibrate_volatility(cohorted: DataFrame, signal: str = "income_volatility") -> DataFrame:
     """Per cohort: ``n_pairs`` and kappa from ``change ~ (value - prev)``."""
     pairs = lag_delta(cohorted, signal)
@@ -36,15 +44,11 @@ def calibrate_volatility(cohorted: DataFrame, signal: str = "income_volatility")
     stats = pairs.groupBy("cohort").agg(F.count(F.lit(1)).alias("n_pairs"),
                                        F.sum(x * F.col("change")).alias("sxy"),
                                        F.sum(x * x).alias("sxx"))
-    slope = F.try_divide(F.col("sxy"), F.col("sxx"))
-    kappa = (F.when(F.col("n_pairs") == 0, F.lit(KAPPA_NO_PAIRS))
-              .when((F.col("sxx") == 0) | (slope <= 0) | slope.isNull(), F.lit(KAPPA_NOT_POSITIVE))
-              .otherwise(slope))
     return (cohorted.select("cohort").distinct()
             .join(stats, "cohort", "left")
             .select("cohort", F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"),
                     F.col("sxy"), F.col("sxx"))
-            .select("cohort", "n_pairs", kappa.alias("kappa")))
+            .select("cohort", "n_pairs", _kappa().alias("kappa")))
 
 
 def solve_2x2(a11: Column, a12: Column, a22: Column, r1: Column, r2: Column,
@@ -65,28 +69,54 @@ def solve_2x2(a11: Column, a12: Column, a22: Column, r1: Column, r2: Column,
     return b1, b2
 
 
+def _recovery_sums(p: Column, r: Column, y: Column) -> list[Column]:
+    """Sums of the recovery fit ``y ~ p + r``."""
+    return [F.sum(p * p).alias("spp"), F.sum(p * r).alias("spr"), F.sum(r * r).alias("srr"),
+            F.sum(p * y).alias("spy"), F.sum(r * y).alias("sry")]
+
+
+def _recovery_rates(n_pairs: Column) -> list[Column]:
+    """lambda_raw and omega_raw from the sums of the recovery fit."""
+    b1, b2 = solve_2x2(F.col("spp"), F.col("spr"), F.col("srr"), F.col("spy"), F.col("sry"))
+    few = n_pairs <= 2
+    return [F.when(few, F.lit(LAMBDA_DEFAULT)).otherwise(-b1).alias("lambda_raw"),
+            F.when(few, F.lit(OMEGA_DEFAULT)).otherwise(b2).alias("omega_raw")]
+
+
 def calibrate_recovery(cohorted: DataFrame, signal: str = "recovery_rate") -> DataFrame:
     """Per cohort: ``change = b1*prev + b2*value``; lambda_raw = -b1, omega_raw = b2."""
     pairs = lag_delta(cohorted, signal)
-    p, r, y = F.col("prev_value"), F.col("value"), F.col("change")
     stats = pairs.groupBy("cohort").agg(
         F.count(F.lit(1)).alias("n_pairs"),
-        F.sum(p * p).alias("spp"), F.sum(p * r).alias("spr"), F.sum(r * r).alias("srr"),
-        F.sum(p * y).alias("spy"), F.sum(r * y).alias("sry"))
-    b1, b2 = solve_2x2(F.col("spp"), F.col("spr"), F.col("srr"), F.col("spy"), F.col("sry"))
-    few = F.col("n_pairs") <= 2
+        *_recovery_sums(F.col("prev_value"), F.col("value"), F.col("change")))
     return (cohorted.select("cohort").distinct()
             .join(stats, "cohort", "left")
             .withColumn("n_pairs", F.coalesce("n_pairs", F.lit(0)).cast("long"))
-            .select("cohort", "n_pairs",
-                    F.when(few, F.lit(LAMBDA_DEFAULT)).otherwise(-b1).alias("lambda_raw"),
-                    F.when(few, F.lit(OMEGA_DEFAULT)).otherwise(b2).alias("omega_raw")))
+            .select("cohort", "n_pairs", *_recovery_rates(F.col("n_pairs"))))
 
 
-def dynamics_params(volatility: DataFrame, recovery: DataFrame) -> DataFrame:
-    """One row per cohort with kappa, lambda >= 0.01 and omega >= 0."""
-    return volatility.select("cohort", "kappa").join(
-        recovery.select("cohort", "lambda_raw", "omega_raw"), "cohort", "full").select(
+def calibrate(cohorted: DataFrame, volatility: str = "income_volatility",
+              recovery: str = "recovery_rate") -> DataFrame:
+    """One row per cohort with kappa, lambda and omega.
+
+    Both fits come from one pass over the months: one window for the previous
+    values of both signals and one aggregation for the sums.
+    """
+    w = Window.partitionBy("cohort", "entity_id").orderBy("month_offset")
+    lagged = cohorted.select("cohort", F.col(volatility).alias("v"), F.lag(volatility).over(w).alias("pv"),
+                             F.col(recovery).alias("r"), F.lag(recovery).over(w).alias("pr"))
+    # A value counts only where its previous one is known, and the other way round.
+    x = F.col("v") - F.col("pv")
+    r, p = (F.when(F.col(c).isNotNull(), F.col(o)) for c, o in (("pr", "r"), ("r", "pr")))
+    stats = lagged.groupBy("cohort").agg(
+        F.count(x).alias("n_pairs"), F.sum(x * x).alias("sxy"), F.sum(x * x).alias("sxx"),
+        F.count(F.col("r") - F.col("pr")).alias("n_recovery"), *_recovery_sums(p, r, r - p))
+    return _bounded(stats.select("cohort", _kappa().alias("kappa"), *_recovery_rates(F.col("n_recovery"))))
+
+
+def _bounded(fits: DataFrame) -> DataFrame:
+    """kappa, lambda >= 0.01 and omega >= 0, defaults where a fit is missing."""
+    return fits.select(
         "cohort",
         F.coalesce("kappa", F.lit(KAPPA_NO_PAIRS)).alias("kappa"),
         F.greatest(F.lit(LAMBDA_FLOOR), F.coalesce("lambda_raw", F.lit(LAMBDA_DEFAULT)))

@@ -140,9 +140,7 @@ def calibrate_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dynamics_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dynamics row per cohort (kappa, lambda, omega) with lower bounds applied."""
-    cohorted = _cohorted_signals(spark, data_dir)
-    return dynamics.dynamics_params(dynamics.calibrate_volatility(cohorted),
-                                    dynamics.calibrate_recovery(cohorted))
+    return dynamics.calibrate(_cohorted_signals(spark, data_dir))
 
 
 def calibrate_lagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,22 +187,31 @@ def score_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
                                    read_table(spark, data_dir, "cohort_coefs"))
 
 
-def portfolio_scores(spark: SparkSession, data_dir: str, card: stages.Scorecard | None = None
-                     ) -> DataFrame:
-    """Scores of every borrower under ``card`` (the stored artifacts by default)."""
-    card = card or stages.Scorecard(
+def stored_scorecard(spark: SparkSession, data_dir: str) -> stages.Scorecard:
+    """The deployed scorecard: the four artifact tables of ``data_dir``."""
+    return stages.Scorecard(
         bins=read_table(spark, data_dir, "scorecard_bins"),
         centroids=read_table(spark, data_dir, "cohort_centroids"),
         dynamics=read_table(spark, data_dir, "cohort_dynamics"),
-        coefs=read_table(spark, data_dir, "cohort_coefs"))
+        coefs=read_table(spark, data_dir, "cohort_coefs"),
+        features=common.SCORECARD_FEATURES)
+
+
+def card_model_table(p: DataFrame, card: stages.Scorecard) -> DataFrame:
+    """The model table of the panel ``p`` under ``card``: the values that its linear models read."""
+    keep = ("entity_id", "month_offset", "target", "income_volatility", "recovery_rate")
+    encoded = binning.woe_transform(p, card.bins, keep, card.features)
+    cohorted = cohorts.assign_cohort(encoded, card.centroids, card.woe_columns)
+    return scoring.model_table(cohorted, card.dynamics, card.woe_columns)
+
+
+def portfolio_scores(spark: SparkSession, data_dir: str, card: stages.Scorecard | None = None
+                     ) -> DataFrame:
+    """Scores of every borrower under ``card`` (the stored artifacts by default)."""
+    card = card or stored_scorecard(spark, data_dir)
     keep = ["entity_id", "month_offset", "target", "income_volatility", "recovery_rate"]
-    p = common.panel(spark, data_dir, keep + common.SCORECARD_FEATURES)
-    encoded = common.encode(p, binning.collect_bins(card.bins),
-                            ["entity_id", "month_offset", "target", "income_volatility",
-                             "recovery_rate"])
-    cohorted = cohorts.assign_cohort(encoded, card.centroids, common.WOE_COLUMNS)
-    table = scoring.model_table(cohorted, card.dynamics, common.WOE_COLUMNS)
-    return scoring.scorecard_scores(table, card.coefs)
+    p = common.panel(spark, data_dir, list(dict.fromkeys([*keep, *card.features])))
+    return scoring.scorecard_scores(card_model_table(p, card), card.coefs)
 
 
 def score_portfolio(spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -218,12 +225,7 @@ def artifact_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None
                         ) -> DataFrame:
     """Save the artifacts as one model, load it, and score with the loaded copy."""
     out = out_dir or session.run_dir(spark, "artifact_round_trip")
-    card = stages.Scorecard(
-        bins=read_table(spark, data_dir, "scorecard_bins"),
-        centroids=read_table(spark, data_dir, "cohort_centroids"),
-        dynamics=read_table(spark, data_dir, "cohort_dynamics"),
-        coefs=read_table(spark, data_dir, "cohort_coefs"))
-    stages.save_scorecard(card, f"{out}/scorecard")
+    stages.save_scorecard(stored_scorecard(spark, data_dir), f"{out}/scorecard")
     loaded = stages.load_scorecard(spark, f"{out}/scorecard")
     return portfolio_scores(spark, data_dir, loaded)
 

@@ -38,11 +38,16 @@ def write_json(df: DataFrame, path: str) -> None:
 
 @dataclass
 class Scorecard:
-    """The four artifact tables of a deployed scorecard."""
+    """A scorecard model: its features and the four tables that scoring reads."""
     bins: DataFrame
     centroids: DataFrame
     dynamics: DataFrame
     coefs: DataFrame
+    features: list[str]
+
+    @property
+    def woe_columns(self) -> list[str]:
+        return [f"woe_{f}" for f in self.features]
 
 
 _PARTS = {
@@ -60,7 +65,7 @@ def save_scorecard(card: Scorecard, path: str, extra: dict[str, DataFrame] | Non
     for name, df in (extra or {}).items():
         df.coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
     spark = card.bins.sparkSession
-    meta = {"format": "lendscope-scorecard", "version": 1, "parts": sorted(_PARTS),
+    meta = {"format": "lendscope-scorecard", "version": 2, "parts": sorted(_PARTS), "features": card.features,
             "extra": sorted(extra or {})}
     spark.createDataFrame([(json.dumps(meta),)], "value string") \
          .coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
@@ -73,6 +78,6 @@ def load_scorecard(spark: SparkSession, path: str) -> Scorecard:
         raise ValueError(f"{path} does not hold a scorecard")
     parts = {name: spark.read.schema(schema).parquet(f"{path}/{name}")
              for name, schema in _PARTS.items()}
-    return Scorecard(**parts)
+    return Scorecard(**parts, features=meta["features"])
 
 
