@@ -97,7 +97,8 @@ def train(p: DataFrame, out: str, ks: range = K_RANGE, restarts: int = RESTARTS)
                                      f"{out}/model_table")
     cases = snapshot.complete_cases(model_table)
     terms = ["month_offset", *woe_cols, "state_volatility", "state_recovery"]
-    folds = stages.write_stage(evaluation.stratified_folds(cases, N_FOLDS, SEED), f"{out}/folds")
+    folds = stages.write_stage(evaluation.stratified_folds(cases, N_FOLDS, SEED, within="cohort"),
+                               f"{out}/folds")
     models = stages.write_stage(cohort_models(cases, terms, folds), f"{out}/cohort_models")
     oof = stages.write_stage(
         score_with_models(cases.join(folds, "entity_id"), models, terms)
