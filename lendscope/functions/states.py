@@ -35,7 +35,7 @@ class StateSpec:
     start: Column | None = None
 
 
-def final_states(df: DataFrame, specs: list[StateSpec], key: str = "entity_id",
+def final_states(df: DataFrame, specs: list[StateSpec], key: str | list[str] = "entity_id",
                  time: str = "month_offset", min_rows: int = 2,
                  latest: list[str] | None = None) -> DataFrame:
     """Final value of each state per ``key``; NULL with fewer than ``min_rows``
@@ -47,11 +47,12 @@ def final_states(df: DataFrame, specs: list[StateSpec], key: str = "entity_id",
     from the same aggregation.
     """
     latest = list(latest or [])
-    w = Window.partitionBy(key).orderBy("_t")
+    keys = [key] if isinstance(key, str) else key
+    w = Window.partitionBy(*keys).orderBy("_t")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     t = F.col(time).cast("double")
     base = df.select(
-        F.col(key), t.alias("_t"), *[F.col(c) for c in latest],
+        *keys, t.alias("_t"), *[F.col(c) for c in latest],
         *[s.u.cast("double").alias(f"_u_{s.name}") for s in specs],
         *[s.a.cast("double").alias(f"_a_{s.name}") for s in specs],
         *[s.b.cast("double").alias(f"_b_{s.name}") for s in specs],
@@ -78,7 +79,7 @@ def final_states(df: DataFrame, specs: list[StateSpec], key: str = "entity_id",
                  F.max(F.when(F.col("_i") == 1, F.col(f"_y0_{s.name}"))).alias(f"_y1_{s.name}"),
                  F.max(a).alias(f"_ka_{s.name}"),
                  F.max(F.col(f"_kb_{s.name}")).alias(f"_kb_{s.name}")]
-    grouped = framed.groupBy(key).agg(*aggs)
+    grouped = framed.groupBy(*keys).agg(*aggs)
     outs = []
     for s in specs:
         a, b = F.col(f"_ka_{s.name}"), F.col(f"_kb_{s.name}")
@@ -87,4 +88,4 @@ def final_states(df: DataFrame, specs: list[StateSpec], key: str = "entity_id",
         ok = ((F.col("_n") >= min_rows) & (F.col(f"_nu_{s.name}") == F.col("_n"))
               & F.col(f"_y1_{s.name}").isNotNull())
         outs.append(F.when(ok, y).alias(s.name))
-    return grouped.select(key, *[F.col(f"_last.{c}").alias(c) for c in latest], *outs)
+    return grouped.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in latest], *outs)

@@ -25,7 +25,8 @@ MAX_COEF_ROWS = 100_000
 def model_table(cohorted: DataFrame, dynamics: DataFrame,
                 woe_columns: list[str] | None = None,
                 volatility: str = "income_volatility",
-                recovery: str = "recovery_rate") -> DataFrame:
+                recovery: str = "recovery_rate",
+                key: tuple[str, ...] = ("entity_id",)) -> DataFrame:
     """Latest row per borrower (month, target, WoE, cohort) plus state features.
 
     State parameters come from the cohort of the borrower's earliest row; the
@@ -42,8 +43,8 @@ def model_table(cohorted: DataFrame, dynamics: DataFrame,
                   F.try_element_at(lookup["omega"], cohort)),
     ]
     latest = ["month_offset", "target", *woe, "cohort"]
-    return final_states(cohorted, specs, latest=latest).select(
-        "entity_id", *latest, "state_volatility", "state_recovery")
+    return final_states(cohorted, specs, list(key), latest=latest).select(
+        *key, *latest, "state_volatility", "state_recovery")
 
 
 def collect_coefficients(coefs: DataFrame) -> dict[int, dict[str, float]]:
@@ -86,6 +87,33 @@ def score_by_cohort(table: DataFrame, coefs: DataFrame) -> DataFrame:
                 .withColumn("pd", scores.clip_probability(F.col("raw")))
 
 
+def explain_scores(table: DataFrame, coefs: DataFrame) -> DataFrame:
+    """What each term adds to a borrower's linear score against its cohort's average.
+
+    One row per borrower with a score and term of its cohort's model, the
+    intercept left out: value, contribution = coef * (value - cohort mean),
+    rounded to 9 decimals, and rank from 1 for the term that raises the score
+    most (equal ones by name).
+    """
+    models = collect_coefficients(coefs)
+    terms = sorted({t for model in models.values() for t in model} - {"intercept"})
+    scored = table.where(linear_score(models).isNotNull())
+    # One row per cohort: a small table whatever the number of borrowers.
+    means = scored.groupBy("cohort").agg(*[F.avg(F.col(t).cast("double")).alias(f"_mean_{t}") for t in terms])
+
+    def entry(term: str) -> Column:
+        known = [F.lit(v) for c, model in sorted(models.items()) if term in model for v in (c, model[term])]
+        coef = F.try_element_at(F.create_map(*known), F.col("cohort"))
+        value = F.col(term).cast("double")
+        part = F.round(coef * (value - F.col(f"_mean_{term}")), 9) + F.lit(0.0)  # no negative zero
+        return F.when(coef.isNotNull(), F.struct((-part).alias("order"), F.lit(term).alias("term"),
+                                                 value.alias("value"), part.alias("contribution")))
+
+    entries = F.array_sort(F.array_compact(F.array(*[entry(t) for t in terms])))
+    return (scored.join(means, "cohort").select("entity_id", "cohort", F.posexplode(entries).alias("_i", "_e"))
+            .select("entity_id", "cohort", "_e.term", "_e.value", "_e.contribution", (F.col("_i") + 1).alias("rank")))
+
+
 def scorecard_scores(table: DataFrame, coefs: DataFrame) -> DataFrame:
     """Portfolio scores: cohort, states, pd, 300-900 score and band."""
     pd_col = scores.clip_probability(linear_score(coefs))

@@ -27,13 +27,16 @@ def latest_snapshot(panel: DataFrame, key: str = "entity_id",
     return latest_version(panel, [key], [time])
 
 
-def select_features(df: DataFrame, exclude: list[str] | None = None,
-                    prefix: str | None = None) -> list[str]:
-    """Feature columns: those starting with ``prefix``, or all but ``exclude``."""
-    if prefix is not None:
-        return [c for c in df.columns if c.startswith(prefix)]
-    skip = set(exclude or [])
-    return [c for c in df.columns if c not in skip]
+def histories_in_time(versions: DataFrame) -> DataFrame:
+    """Each borrower's history as every month saw it, from ``versions_in_time``.
+
+    ``as_of`` runs over the borrower's months that were in the feed in time;
+    its rows are the versions then current, the month ``as_of`` itself last.
+    """
+    in_time = F.collect_set(F.when(F.col("since") == F.col("month_offset"), F.col("month_offset")))
+    views = F.filter("_months", lambda m: (m >= F.col("since")) & (m < F.coalesce("until", m + 1)))
+    return (versions.withColumn("_months", in_time.over(Window.partitionBy("entity_id")))
+            .withColumn("as_of", F.explode(views)).drop("_months", "since", "until"))
 
 
 def assert_unique(df: DataFrame, key: list[str], what: str) -> None:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lendscope import session
 from lendscope.functions import scores
-from lendscope.operators import binning, cohorts, dynamics, quantiles, scoring, snapshot
+from lendscope.operators import binning, cohorts, dynamics, quantiles, scoring, snapshot, trend_binning
+from lendscope.operators.evaluation import grouped_auc
 from lendscope.operators.evaluation import roc_auc as auc_table
 from lendscope.plans import common
 from lendscope.schemas import CANDIDATE_FEATURES, PANEL_COLUMNS
@@ -90,6 +91,12 @@ def quintile_iv(spark: SparkSession, data_dir: str) -> DataFrame:
     return binning.select_by_iv(iv)
 
 
+def binning_trend_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WoE bins per feature that may take a peak or valley where it clearly beats a monotone trend."""
+    snap = snapshot.latest_snapshot(common.panel(spark, data_dir))
+    return trend_binning.trend_bins(quantiles.quantile_bin_counts(snap, CANDIDATE_FEATURES, 20))
+
+
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
@@ -205,6 +212,35 @@ def card_model_table(p: DataFrame, card: stages.Scorecard) -> DataFrame:
     return scoring.model_table(cohorted, card.dynamics, card.woe_columns)
 
 
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model term raises or lowers a borrower's score against its cohort's average."""
+    card = stored_scorecard(spark, data_dir)
+    p = common.panel(spark, data_dir, ["target", "income_volatility", "recovery_rate", *card.features])
+    return scoring.explain_scores(session.materialize(card_model_table(p, card)), card.coefs)
+
+
+def scorecard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed default for every month, from what was loaded by then.
+
+    A month's scores use rows loaded before the month after next begins.
+    """
+    card = stored_scorecard(spark, data_dir)
+    versions = panel_source.versions_in_time(read_table(spark, data_dir, "borrower_months"), months_to_load=2)
+    keep = ("entity_id", "month_offset", "target", "income_volatility", "recovery_rate", "as_of")
+    seen = snapshot.histories_in_time(versions)
+    cohorted = cohorts.assign_cohort(binning.woe_transform(seen, card.bins, keep, card.features),
+                                     card.centroids, card.woe_columns)
+    table = scoring.model_table(cohorted, card.dynamics, card.woe_columns, key=("entity_id", "as_of"))
+    pd_col = scores.clip_probability(scoring.linear_score(card.coefs))
+    scored = session.materialize(table.select("month_offset", "target", pd_col.alias("pd")))
+    months = scored.groupBy("month_offset").agg(F.count("*").alias("borrowers"), F.count("pd").alias("scored"),
+                                                F.avg("pd").alias("mean_pd"))
+    found = months.join(grouped_auc(scored, ["month_offset"]), "month_offset", "left")
+    defaults = F.coalesce("n_pos", F.lit(0)).cast("long")
+    return found.select("month_offset", "borrowers", "scored", defaults.alias("defaults"),
+                        F.try_divide(defaults.cast("double"), "scored").alias("default_rate"), "mean_pd", "auc")
+
+
 def portfolio_scores(spark: SparkSession, data_dir: str, card: stages.Scorecard | None = None
                      ) -> DataFrame:
     """Scores of every borrower under ``card`` (the stored artifacts by default)."""

@@ -12,7 +12,7 @@ is resent many times never reaches one task as a long list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,6 +81,26 @@ def clean_panel(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return clean.select(*[c for c in PANEL_COLUMNS if c in wanted])
 
 
+def versions_in_time(raw: DataFrame, months_to_load: int) -> DataFrame:
+    """Every version of a borrower-month with the months in which it is the current one.
+
+    ``since`` is the first month whose view has the version and ``until`` the
+    first that has a later one (NULL if none does).  The view of month m has the
+    rows of months up to m that were loaded before month m + ``months_to_load``
+    begins (UTC; month 0 is November 2025).  In every view the surviving version
+    is chosen as in ``clean_panel``.
+
+    The feed is dealt by borrower once; what follows needs no further shuffle.
+    """
+    valid, _ = split_valid(raw.select(*PANEL_COLUMNS))
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.to_timestamp_ltz("loaded_at")) / 86_400_000_000).cast("int"))
+    loaded = (F.year(day) - 2025) * 12 + F.month(day) - 11
+    dated = (nan_to_null(valid).repartition("entity_id")
+             .withColumn("since", F.greatest(F.col("month_offset"), loaded - (months_to_load - 1))))
+    versions = latest_version(dated, [*KEY, "since"], VERSION_ORDER)
+    return versions.withColumn("until", F.lead("since").over(Window.partitionBy(*KEY).orderBy("since")))
+
+
 def audited_clean_panel(raw: DataFrame) -> DataFrame:
     """The clean panel plus ``_copies`` and ``_versions`` per borrower-month.
 
