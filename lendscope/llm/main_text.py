@@ -11,7 +11,9 @@ Titles, introductions and other text around that container are taken in too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -24,12 +26,19 @@ from lendscope.sources.tables import read_table
 # Tags that hold no text of the article.
 FURNITURE = {"nav", "header", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe",
              "button", "select", "textarea", "svg", "head", "title", "dialog", "menu", "object", "canvas"}
-# Words in a class, id or role that mark page furniture or reader comments.
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|"
+#: Tags that a page's head may hold; any other one ends a head that was left open.
+HEAD_TAGS = {"base", "head", "html", "link", "meta", "noscript", "object", "script", "style", "template", "title"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_WORDS = (
+    r"(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|"
     r"subscribe|signup|login|comments?|replies|respond|disqus|sidebar|side|widget|related|recommend\w*|share|social|"
     r"nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|header|masthead|footer|copyright|search|toolbar|"
-    r"complementary|contentinfo|tags|skip)(?:$|[\s_-])", re.I)
+    r"complementary|contentinfo|tags|skip)")
+# A class or role marks page furniture or reader comments with any of its words.  An id is often made from a title,
+# so it does only if all its other words tell no more than what or where the element is.
+FURNITURE_NAMES = re.compile(rf"(?:^|[\s_-]){_WORDS}(?:$|[\s_-])", re.I)
+_PLACES = r"(?:site|page|main|global|top|bottom|left|right|area|bar|box|container|form|links|list|section|wrapper|\d+)"
+FURNITURE_IDS = re.compile(rf"(?:{_PLACES}[_-])*{_WORDS}(?:[_-](?:{_PLACES}|{_WORDS}))*", re.I)
 BLOCKS = {"address", "article", "blockquote", "body", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "h1",
           "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table",
           "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | FURNITURE
@@ -41,14 +50,20 @@ ENDED_BY = {"p": BLOCKS - {"html", "body"}, "li": {"li"}, "dt": {"dt", "dd"}, "d
 _NUMBER = re.compile(r"\d+")
 
 
+def _step(above: str, step: str) -> str:
+    """A container's path as a digest, so that deeply nested ones stay short."""
+    return blake2b(f"{above}/{step}".encode(), digest_size=8).hexdigest()
+
+
 class PageBlocks(HTMLParser):
-    """Text blocks of a page, each with the containers around it."""
+    """Text blocks of a page and the tree of containers around them."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool]] = []  # tag, path so far, inside furniture
-        self.blocks: list[tuple[str, tuple[int, ...], int]] = []  # text, containers, characters in links
-        self.paths: list[str] = []  # of every container, in page order
+        self.n_open: Counter[str] = Counter()
+        self.blocks: list[tuple[str, int, int]] = []  # text, innermost container or -1, characters in links
+        self.paths: list[str] = []  # of every container, in page order; '' inside furniture
         self.parents: list[int] = []  # the container around each container, -1 for none
         self.around: list[int] = []
         self.text: list[str] = []
@@ -60,17 +75,32 @@ class PageBlocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, tuple(self.around), self.linked))
+            self.blocks.append((text, self.around[-1] if self.around else -1, self.linked))
         self.text, self.linked = [], 0
 
     def pop(self) -> None:
         tag = self.open.pop()[0]
+        self.n_open[tag] -= 1
         if tag in BLOCKS:
             self.end_block()
         if tag in CONTAINERS:
             self.around.pop()
 
+    def end_head(self) -> None:
+        while self.n_open["head"]:
+            self.pop()
+
+    def is_furniture(self, tag: str, own: dict[str, str]) -> bool:
+        if "hidden" in own or tag in FURNITURE and not (tag == "header" and self.n_open["article"]):
+            return True
+        if tag in HEADINGS or tag in ("html", "body", "main", "article"):
+            return False
+        return bool(FURNITURE_NAMES.search(f"{own.get('class', '')} {own.get('role', '')}")
+                    or FURNITURE_IDS.fullmatch(own.get("id", "").strip()))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag == "br":
             self.text.append(" ")
         if tag in BLOCKS:
@@ -86,13 +116,11 @@ class PageBlocks(HTMLParser):
         if tag in VOID:
             return
         own = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        names = " ".join(own.get(k, "") for k in ("class", "id", "role"))
-        hidden = tag in FURNITURE or "hidden" in own or tag not in ("html", "body", "main", "article") \
-            and bool(FURNITURE_NAMES.search(names))
         classes = ".".join(sorted({_NUMBER.sub("", c) for c in own.get("class", "").split()} - {""}))
         above = self.open[-1] if self.open else ("", "", False)
-        path = f"{above[1]}/{tag}.{classes}".rstrip(".") if tag in BLOCKS else above[1]
-        self.open.append((tag, path, hidden or above[2]))
+        path = _step(above[1], f"{tag}.{classes}") if tag in BLOCKS else above[1]
+        self.open.append((tag, path, above[2] or self.is_furniture(tag, own)))
+        self.n_open[tag] += 1
         if tag in CONTAINERS:
             self.parents.append(self.around[-1] if self.around else -1)
             self.around.append(len(self.paths))
@@ -102,15 +130,17 @@ class PageBlocks(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if any(tag == t for t, *_ in self.open):
+        if self.n_open[tag]:
             while self.open[-1][0] != tag:
                 self.pop()
             self.pop()
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
-            if any(t == "a" for t, *_ in self.open):
+            if self.n_open["a"]:
                 self.linked += len(data)
 
     def votes(self) -> dict[str, float]:
@@ -120,46 +150,61 @@ class PageBlocks(HTMLParser):
         around the whole article wins over both its parts and the whole page.
         """
         score = [0.0] * len(self.paths)
-        for text, around, linked in self.blocks:
-            share = max(len(text) - 2 * linked, 0)
-            for at in reversed(around):
-                score[at] += share
-                share *= 0.9
+        for text, at, linked in self.blocks:
+            if at >= 0:
+                score[at] += max(len(text) - 2 * linked, 0)
+        for at in range(len(score) - 1, -1, -1):  # a container follows the one around it
+            if self.parents[at] >= 0:
+                score[self.parents[at]] += 0.9 * score[at]
         out: dict[str, float] = {}
         for path, value in zip(self.paths, score, strict=True):
             if path and value:
                 out[path] = out.get(path, 0.0) + value
         return out
 
-    def inside(self, path: str) -> set[int]:
-        return {i for i, p in enumerate(self.paths) if p == path}
-
     def held(self, path: str) -> int:
         """Characters outside links in containers of ``path``."""
-        inside = self.inside(path)
-        return sum(len(text) - linked for text, around, linked in self.blocks if inside.intersection(around))
+        inside: list[bool] = []
+        for own, parent in zip(self.paths, self.parents, strict=True):
+            inside.append(own == path or parent >= 0 and inside[parent])
+        return sum(len(text) - linked for text, at, linked in self.blocks if at >= 0 and inside[at])
 
-    def widen(self, inside: set[int]) -> list[str]:
-        """Blocks in the containers ``inside`` and the article's text around them.
+    def widen(self, path: str) -> list[str]:
+        """Blocks in the containers of ``path`` and the article's text around them.
 
         Each container further out adds its text, except from containers that hold
         mostly links, until one would add more than there is already.
         """
-        kept = {i for i, (_, around, _) in enumerate(self.blocks) if inside.intersection(around)}
+        children: list[list[int]] = [[] for _ in self.paths]
+        own: list[list[int]] = [[] for _ in self.paths]
+        for at, parent in enumerate(self.parents):
+            if parent >= 0:
+                children[parent].append(at)
+        for block, (_, at, _) in enumerate(self.blocks):
+            if at >= 0:
+                own[at].append(block)
+        seen = [False] * len(self.paths)
+
+        def unseen(tops: set[int]) -> Iterator[list[int]]:
+            """The blocks of each container in and below ``tops`` that no earlier call gave."""
+            todo = list(tops)
+            while todo:
+                at = todo.pop()
+                if not seen[at]:
+                    seen[at] = True
+                    todo += children[at]
+                    yield own[at]
+
+        inside = {at for at, p in enumerate(self.paths) if p == path}
+        kept = [block for group in unseen(inside) for block in group]
         size = sum(len(self.blocks[i][0]) for i in kept)
-        seen = set(kept)
-        while len(seen) < len(self.blocks) and (inside := {self.parents[i] for i in inside} - {-1}):
-            groups: dict[int, list[int]] = {}
-            for i, (_, around, _) in enumerate(self.blocks):
-                if i not in seen and inside.intersection(around):
-                    groups.setdefault(around[-1], []).append(i)
-                    seen.add(i)
-            more = [i for group in groups.values() for i in group
+        while inside := {self.parents[at] for at in inside} - {-1}:
+            more = [i for group in unseen(inside) for i in group
                     if 2 * sum(self.blocks[k][2] for k in group) <= sum(len(self.blocks[k][0]) for k in group)]
             added = sum(len(self.blocks[i][0]) for i in more)
             if added > size:
                 break
-            kept.update(more)
+            kept += more
             size += added
         return [self.blocks[i][0] for i in sorted(kept)]
 
@@ -174,7 +219,7 @@ class PageBlocks(HTMLParser):
             path = best
         if path is None:
             return "\n".join(text for text, *_ in self.blocks)
-        return "\n".join(self.widen(self.inside(path)))
+        return "\n".join(self.widen(path))
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,12 @@
 """Neighbour search, page extraction and toxicity."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from lendscope.llm.main_text import main_text
+from lendscope.llm.main_text import PageBlocks, main_text
 from lendscope.llm.neighbours import nearest_neighbours
 from lendscope.llm.toxicity import fit, score_toxicity, segments
 
@@ -77,6 +78,29 @@ def test_main_text_of_pages_unlike_their_host(spark):
     assert found[5] == found[9] == "\n".join(["Short teaser", long.strip(), long.strip()])
 
 
+def test_main_text_loses_no_part_of_the_article():
+    long = "A long paragraph of the article goes on and on. " * 20
+    for html, expected in (
+            (f"<html><head><title>T</title><body><p>{long}</p></html>", [long]),  # head and body may stay open
+            (f"<head><meta charset=x><p>{long}", [long]),
+            (f"<article><h2 id=related-work>Related work</h2><p>{long}</p><section id=notice-period><p>Notice</p>"
+             "</section></article>", ["Related work", long, "Notice"]),
+            (f"<header><p>Site</p></header><article><header><h1>Headline</h1></header><p>{long}</p></article>",
+             ["Headline", long]),
+            (f"<div id=main><p>{long}</p></div><div id=comments-list><p>{long}</p></div><div class=site-footer>x</div>",
+             [long])):
+        assert PageBlocks(html).extract(None) == "\n".join(t.strip() for t in expected)
+
+
+def test_main_text_of_deeply_nested_pages():
+    depth = 50_000
+    tracemalloc.start()
+    page = PageBlocks("<div class=a>x" * depth + "<p>" + "text " * 30_000)
+    assert page.extract(None).count("x") == depth + 30_000
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+
+
 def brute_segments(score):
     """All maximal scoring segments by their definition, from the best one outwards."""
     if not len(score) or max(score) <= 0:
