@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 
@@ -51,6 +51,7 @@ class BytePairEncoder:
         self.strings = {i: s for s, i in (self.ids | self.special).items()}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.known: dict[str, bytes] = {}  # by word, and by text between white space
+        self.shown: dict[str, str] = {}  # what the ids of text between white space decode to
 
     def encode_word(self, word: str) -> bytes:
         """Ids of one word of the pattern, as 32-bit integers.
@@ -103,8 +104,8 @@ class BytePairEncoder:
                             else self.encode_plain(part) for part in self.special_pattern.split(text))
         return self.encode_plain(text)
 
-    def encode_plain(self, text: str) -> bytes:
-        """``encode`` for a text without special tokens."""
+    def chunks(self, text: str) -> list[str]:
+        """The text between white space, normalised, for a text without special tokens; all of it is known then."""
         # a capital sigma is the only letter whose lower case depends on its place in the word
         text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
         for space in "\t\n\x0b\x0c\r":
@@ -112,9 +113,29 @@ class BytePairEncoder:
         chunks = text.split(" ")
         for chunk in set(chunks).difference(self.known):
             self.known[chunk] = self.encode_chunk(chunk)
-        return b"".join(map(self.known.__getitem__, chunks))
+        return chunks
+
+    def encode_plain(self, text: str) -> bytes:
+        """``encode`` for a text without special tokens."""
+        return b"".join(map(self.known.__getitem__, self.chunks(text)))
 
-    def decode(self, ids: list[int]) -> str:
+    def round_trip(self, text: str) -> tuple[bytes, str]:
+        """A text's ids and what they decode to; both are looked up for what was seen before."""
+        if any(s in text for s in self.special):
+            ids = self.encode(text)
+            return ids, self.decode(array("i", ids))
+        chunks = self.chunks(text)
+        for chunk in set(chunks).difference(self.shown):
+            self.shown[chunk] = self.decode(array("i", self.known[chunk]))
+        return (b"".join(map(self.known.__getitem__, chunks)),
+                " ".join(filter(None, map(self.shown.__getitem__, chunks))))
+
+    def forget(self) -> None:
+        """Start over when too many words are known."""
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.shown = {}, {}
+
+    def decode(self, ids: Iterable[int]) -> str:
         """The ids' vocabulary strings, joined by spaces as the vocabulary has no decoder."""
         return " ".join(map(self.strings.__getitem__, ids))
 
@@ -125,6 +146,11 @@ def cached_encoder(path: str) -> BytePairEncoder:
     return BytePairEncoder(path)
 
 
+def _ids(rows: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+
+
 def _encode(batches: Iterator[pa.RecordBatch], path: str | None) -> Iterator[pa.RecordBatch]:
     encoder = cached_encoder(tokenizer_path(path, TOKENIZER))
     for batch in batches:
@@ -132,12 +158,24 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str | None) -> Iterator[pa.
             part = batch.slice(at, ROWS_AT_ONCE)
             rows = []
             for text in part.column("text").to_pylist():
-                if len(encoder.known) > CACHED_WORDS:
-                    encoder.known = {}
+                encoder.forget()
                 rows.append(encoder.encode(text))
-            ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
-            yield pa.RecordBatch.from_arrays([part.column("id"), ids], names=["id", "ids"])
+            yield pa.RecordBatch.from_arrays([part.column("id"), _ids(rows)], names=["id", "ids"])
+
+
+def _round_trip(batches: Iterator[pa.RecordBatch], path: str | None) -> Iterator[pa.RecordBatch]:
+    encoder = cached_encoder(tokenizer_path(path, TOKENIZER))
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(at, ROWS_AT_ONCE)
+            rows, texts = [], []
+            for text in part.column("text").to_pylist():
+                encoder.forget()
+                ids, decoded = encoder.round_trip(text)
+                rows.append(ids)
+                texts.append(decoded)
+            yield pa.RecordBatch.from_arrays([part.column("id"), _ids(rows), pa.array(texts, pa.string())],
+                                             names=["id", "ids", "decoded"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], path: str | None) -> Iterator[pa.RecordBatch]:
@@ -170,9 +208,18 @@ def decode(encoded: DataFrame, id_col: str = "doc_id", tokenizer: str | None = N
             .withColumnRenamed("id", id_col))
 
 
+def encode_and_decode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      tokenizer: str | None = None) -> DataFrame:
+    """``decode(encode(docs))`` in one pass, in which every word is encoded and decoded once."""
+    ship_package(docs.sparkSession)
+    return (docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+            .mapInArrow(partial(_round_trip, path=tokenizer), "id long, ids array<int>, decoded string")
+            .withColumnRenamed("id", id_col))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of all documents' ids and decoded texts."""
-    found = decode(encode(read_table(spark, data_dir, "documents")))
+    found = encode_and_decode(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

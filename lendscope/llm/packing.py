@@ -34,7 +34,7 @@ _PIECE = ("id long, start long, length long, doc_tokens long, sequence_id long,
 class Limits:
     """What one sequence may hold."""
     tokens: int = 1024
-    segments: int = 64
+    segments: int = 1024
     loss_tokens: int = 1024
 
 

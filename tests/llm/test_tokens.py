@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from lendscope.llm.bpe import decode, encode
+from lendscope.llm.bpe import decode, encode, encode_and_decode
 from lendscope.llm.packing import Limits, pack
 from lendscope.llm.token_rollup import TokenRollup, count_tokens
 from lendscope.llm.tokens import ByteTokenizer
@@ -34,6 +34,8 @@ def test_bpe_equals_the_library(spark):
     expected = [library.encode(t or "", add_special_tokens=False).ids for _, t in rows]
     assert sorted((str(r.doc_id), r.ids, r.decoded) for r in found) == sorted(
         (str(i), ids, library.decode(ids, skip_special_tokens=False)) for (i, _), ids in zip(rows, expected, strict=True))
+    both = encode_and_decode(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, both)) == sorted(map(str, found))
 
 
 def test_long_runs_are_encoded_like_any_text():
@@ -71,6 +73,9 @@ def test_packing_leaves_little_padding(spark):
     docs = spark.createDataFrame([(i, t * 20) for i, t in enumerate(texts(300, 6))], "doc_id long, text string")
     pieces = pack(docs.coalesce(1)).groupBy("sequence_id").sum("length").collect()
     assert sum(r[1] for r in pieces) > 1024 * (len(pieces) - 1)
+    short = spark.createDataFrame([(i, "ab " * (i % 5)) for i in range(2000)], "doc_id long, text string")
+    pieces = pack(short.coalesce(1)).groupBy("sequence_id").sum("length").collect()
+    assert sum(r[1] for r in pieces) > 1024 * (len(pieces) - 1)
     assert zlib.crc32(b"") == 0 and pack(docs.limit(0)).count() == 0
 
 
