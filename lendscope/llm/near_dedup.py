@@ -169,9 +169,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document, the smallest id, of each near-duplicate class."""
-    gone = near_duplicates(docs, id_col, text_col).filter("not kept").select(F.col(id_col).alias("_id"))
-    return docs.join(gone, docs[id_col] == gone["_id"], "left_anti")
+    """``docs`` with one document, the smallest id, of each near-duplicate class; all columns stay.
+
+    Where rows share an id but not their text, each text is judged as a document
+    of its own, so none is lost.  Repeated rows stay or go together, and rows
+    without an id stay.
+    """
+    number, digest = (max(docs.columns, key=len) + end for end in ("_id", "_text"))  # names that no column has
+    rows = docs.withColumn(number, F.col(id_col).cast("long"))
+    text = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    shared = materialize(rows.groupBy(F.col(number).alias("_shared"))
+                         .agg(F.min(text).alias("_first"), F.max(text).alias("_last")).filter("_shared is not null and _first < _last").drop("_last"))
+    if not shared.isEmpty():
+        # All texts but one of a shared id get ids of their own, from 2**62 on, so that given ids stay first.
+        rows = rows.withColumn(digest, text).join(shared, F.col(number) == F.col("_shared"), "left").withColumn(
+            number, F.when(F.col(digest) > F.col("_first"), F.shiftrightunsigned(F.xxhash64(number, digest), 2).bitwiseOR(F.lit(1 << 62)))
+            .otherwise(F.col(number))).select(*docs.columns, number)
+    gone = near_duplicates(rows, number, text_col).filter("not kept").select(F.col(number).alias("_gone"))
+    return rows.join(gone, F.col(number) == F.col("_gone"), "left_anti").drop(number)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

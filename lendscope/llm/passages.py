@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -96,6 +96,11 @@ def _with_first(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(firsts.filter("rows > 1").drop("rows"), key)
 
 
+def _beyond_first(begin: Column, first_stop: Column) -> Column:
+    """Where a later copy begins to repeat: in the same document, not before the earliest copy ends."""
+    return F.when(F.col("first.doc") == F.col("doc"), F.greatest(begin, first_stop)).otherwise(begin)
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``min_words`` words or more that stand earlier in the corpus too.
@@ -104,7 +109,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     words, end excluded), n_words, first_id (the earliest document it was
     matched with).  One row per maximal passage.  Documents are ordered by id and
     the earliest occurrence is never listed, so cutting all listed passages
-    keeps one copy of everything.  Words compare exactly; white space and ASCII
+    keeps one copy of everything, also of a text that repeats itself.  Words compare exactly; white space and ASCII
     punctuation between them do not count.
 
     NULL and short texts have no rows, nor have documents without an id.  Rows
@@ -126,14 +131,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found.join(common, "seed").drop("seed").write.parquet(f"{folder}/common")
     shared = spark.read.parquet(f"{folder}/common")
     later = F.struct("doc", "begin") > F.col("first")
+    words = F.col("n") + min_words - 1
     copies = _with_first(shared, "block").filter(later).select(
-        "doc", "begin", (F.col("begin") + F.col("n") + min_words - 1).alias("stop"), F.col("first.doc").alias("source"))
+        "doc", _beyond_first(F.col("begin"), F.col("first.begin") + words).alias("begin"),
+        (F.col("begin") + words).alias("stop"), F.col("first.doc").alias("source"))
     chosen = (shared.filter("mixed").groupBy("block").agg(F.min(F.struct("doc", "begin", "n")).alias("first"))
               .groupBy("first.doc").agg(F.collect_set(F.struct("first.begin", "first.n")).alias("chosen")))
     (texts.join(chosen, F.col("id") == F.col("doc")).select("id", "text", "chosen")
      .mapInArrow(partial(_stretches, min_words=min_words), _STRETCH).write.parquet(f"{folder}/stretches"))
     again = _with_first(spark.read.schema(_STRETCH).parquet(f"{folder}/stretches"), "stretch").filter(later).select(
-        "doc", "begin", (F.col("begin") + min_words).alias("stop"), F.col("first.doc").alias("source"))
+        "doc", _beyond_first(F.col("begin"), F.col("first.begin") + min_words).alias("begin"), (F.col("begin") + min_words).alias("stop"), F.col("first.doc").alias("source"))
     before = Window.partitionBy("doc").orderBy("begin", "stop")
     joined = (copies.unionByName(again)
               .withColumn("reach", F.max("stop").over(before.rowsBetween(Window.unboundedPreceding, -1)))

@@ -99,6 +99,14 @@ def test_near_rows_without_id_stay(spark):
     assert sorted(str(r.doc_id) for r in drop_near_duplicates(table(spark, rows)).collect()) == ["1", "None", "None"]
 
 
+def test_near_texts_that_share_an_id_are_judged_alone(spark):
+    one, two = ("".join(f"{w}{i} " for i in range(30)) for w in "ab")
+    rows = [(1, one), (5, one), (5, two), (5, "third text"), (7, two)]
+    kept = sorted((r.doc_id, r.text) for r in drop_near_duplicates(table(spark, rows)).collect())
+    assert [t for _, t in kept].count(one) == 1 and "third text" in dict(map(reversed, kept))
+    assert [t for _, t in kept].count(two) == 1 and len(kept) == 3
+
+
 def test_lines_count_their_links_and_go_only_for_earlier_ones(spark):
     a, b, c = (" ".join(f"w{k}" for k in range(n, n + 19)) for n in (0, 2, 4))  # a~b and b~c, not a~c
     rows = [(1, a), (2, c), (3, b), (4, b), (5, "other")]

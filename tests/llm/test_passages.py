@@ -63,6 +63,17 @@ def test_later_copies_longer_than_the_earliest_are_found_whole(spark):
     assert {r.doc_id: (r.begin_word, r.end_word) for r in found} == expected
 
 
+def test_texts_that_repeat_themselves_keep_one_copy(spark):
+    rng = random.Random(9)
+    verse, chorus = words(rng, 60), words(rng, 70)
+    texts = [["one", "two", "three"] * 40, chorus + verse + chorus, verse * 3]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    cut = {r.doc_id: r.text.split() for r in cut_repeated_passages(docs).collect()}
+    assert cut[0] == texts[0][:50]
+    assert cut[1] == chorus + verse
+    assert len(cut[2]) < 50  # only what spans two verses is new
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     long = " ".join(words(rng, 60))
