@@ -27,7 +27,7 @@ from lendscope.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 ROWS_AT_ONCE = 256
-CACHED_WORDS = 300_000
+CACHED_WORDS = 700_000
 _PLACE = (1 << 32) - 1
 #: The vocabulary's tokens before merging: contractions, letters, single digits, other signs.
 WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -59,13 +59,11 @@ class BytePairEncoder:
         A queue entry is one integer, the pair's rank above the place of its left symbol.
         """
         data = word.encode()
-        find, n = self.ranks.get, len(data)
+        find, merged, n = self.ranks.get, self.merged, len(data)
         symbols = [self.inner[b] for b in data]
         symbols[-1] = self.last[data[-1]]
-        queue = []
-        for i in range(n - 1):
-            if (rank := find(symbols[i] << 32 | symbols[i + 1])) is not None:
-                queue.append(rank | i)
+        queue = [rank | i for i, pair in enumerate(zip(symbols, symbols[1:]))
+                 if (rank := find(pair[0] << 32 | pair[1])) is not None]
         before, after = list(range(-1, n - 1)), [*range(1, n), -1]
         heapify(queue)
         while queue:
@@ -74,15 +72,15 @@ class BytePairEncoder:
             right = after[left]
             if right < 0 or find(symbols[left] << 32 | symbols[right]) != entry - left:
                 continue  # one of the two symbols has changed since
-            symbols[left] = merged = self.merged[entry >> 32]
+            symbols[left] = new = merged[entry >> 32]
             symbols[right] = -1
             after[left] = beyond = after[right]
             if beyond >= 0:
                 before[beyond] = left
-                if (rank := find(merged << 32 | symbols[beyond])) is not None:
+                if (rank := find(new << 32 | symbols[beyond])) is not None:
                     heappush(queue, rank | left)
             ahead = before[left]
-            if ahead >= 0 and (rank := find(symbols[ahead] << 32 | merged)) is not None:
+            if ahead >= 0 and (rank := find(symbols[ahead] << 32 | new)) is not None:
                 heappush(queue, rank | ahead)
         return array("i", [s for s in symbols if s >= 0]).tobytes()
 
@@ -105,19 +103,19 @@ class BytePairEncoder:
         return self.encode_plain(text)
 
     def chunks(self, text: str) -> list[str]:
-        """The text between white space, normalised, for a text without special tokens; all of it is known then."""
+        """The normalised text between white space, for a text without special tokens."""
         # a capital sigma is the only letter whose lower case depends on its place in the word
         text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
         for space in "\t\n\x0b\x0c\r":
             text = text.replace(space, " ")
-        chunks = text.split(" ")
-        for chunk in set(chunks).difference(self.known):
-            self.known[chunk] = self.encode_chunk(chunk)
-        return chunks
+        return text.split(" ")
 
     def encode_plain(self, text: str) -> bytes:
         """``encode`` for a text without special tokens."""
-        return b"".join(map(self.known.__getitem__, self.chunks(text)))
+        chunks = self.chunks(text)
+        for chunk in set(chunks).difference(self.known):
+            self.known[chunk] = self.encode_chunk(chunk)
+        return b"".join(map(self.known.__getitem__, chunks))
 
     def round_trip(self, text: str) -> tuple[bytes, str]:
         """A text's ids and what they decode to; both are looked up for what was seen before."""
@@ -126,6 +124,8 @@ class BytePairEncoder:
             return ids, self.decode(array("i", ids))
         chunks = self.chunks(text)
         for chunk in set(chunks).difference(self.shown):
+            if chunk not in self.known:
+                self.known[chunk] = self.encode_chunk(chunk)
             self.shown[chunk] = self.decode(array("i", self.known[chunk]))
         return (b"".join(map(self.known.__getitem__, chunks)),
                 " ".join(filter(None, map(self.shown.__getitem__, chunks))))
