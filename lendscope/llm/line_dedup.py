@@ -100,11 +100,14 @@ def _prefixes(batches: Iterator[pa.RecordBatch], counts: np.ndarray, similarity:
 
 
 def _plausible(similarity: float, a: str, b: str) -> Column:
-    """Whether length, place of the shared word and word maps allow the similarity."""
+    """Whether length, place of the shared word and word maps allow the similarity.
+
+    Similar lines pass at the first word that they share: what they share then
+    lies from that word on, so the shorter rest limits it.
+    """
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     least = similarity / (1 + similarity) * (size_a + size_b) - 1e-9  # words that similar sets share
-    place_a, place_b = F.col(f"{a}.place"), F.col(f"{b}.place")
-    most = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
+    most = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
     differ = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
     return ((F.least(size_a, size_b) >= similarity * F.greatest(size_a, size_b) - 1e-9) & (most >= least)
             & (differ <= size_a + size_b - 2 * least))
