@@ -1,9 +1,10 @@
 """Token totals by source, language and tokenizer version, maintained by signed changes.
 
 The rollup is a log of document counts with a sign: an insert adds a row, a
-delete takes one away, a revision does both.  Totals are plain sums over the
-log, so a batch costs only its changes.  A batch is written aside and published
-under its name in one step; committing a name again changes nothing.
+delete takes one away, a revision does both.  Every batch also holds what it adds
+to the totals, one row per group, so reading totals costs as much as there are
+groups and batches, not documents.  A batch is written aside and published under
+its name in one step; committing a name again changes nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from lendscope.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 _ENTRY = ["doc_id", "source", "lang", "tokenizer", "tokens"]
+_GROUP = ["source", "lang", "tokenizer"]
+_TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
 _LOG = "doc_id long, source string, lang string, tokenizer string, tokens long, sign long"
 
 
@@ -51,11 +54,14 @@ class TokenRollup:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _read(self, part: str, schema: str) -> DataFrame:
+        if not self._files.exists(self._path(f"{self.folder}/batches")):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/batches/*/{part}")
+
     def log(self) -> DataFrame:
         """All committed signed rows."""
-        if not self._files.exists(self._path(f"{self.folder}/log")):
-            return self.spark.createDataFrame([], _LOG)
-        return self.spark.read.schema(_LOG).option("recursiveFileLookup", True).parquet(f"{self.folder}/log")
+        return self._read("documents", _LOG)
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
         """Publish signed rows as ``batch``; False if that batch was committed before.
@@ -63,11 +69,15 @@ class TokenRollup:
         Rows that cancel out within the batch are not written.  One writer may
         commit to a folder at a time.
         """
-        target = self._path(f"{self.folder}/log/{batch}")
+        target = self._path(f"{self.folder}/batches/{batch}")
         if self._files.exists(target):
             return False
         aside = f"{self.folder}/aside/{uuid.uuid4().hex}"
-        (changes.groupBy(*_ENTRY).agg(F.sum("sign").alias("sign")).filter("sign != 0").write.parquet(aside))
+        (changes.groupBy(*_ENTRY).agg(F.sum("sign").alias("sign")).filter("sign != 0")
+         .write.parquet(f"{aside}/documents"))
+        (self.spark.read.schema(_LOG).parquet(f"{aside}/documents").groupBy(*_GROUP)
+         .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
+         .write.parquet(f"{aside}/totals"))
         self._files.mkdirs(target.getParent())
         if not self._files.rename(self._path(aside), target):
             raise OSError(f"batch {batch!r} could not be published below {self.folder}")
@@ -84,8 +94,8 @@ class TokenRollup:
 
     def totals(self) -> DataFrame:
         """documents and tokens per source, lang and tokenizer; groups without documents are left out."""
-        return (self.log().groupBy("source", "lang", "tokenizer")
-                .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
+        return (self._read("totals", _TOTALS).groupBy(*_GROUP)
+                .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
                 .filter("documents != 0"))
 
 
