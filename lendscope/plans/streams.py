@@ -57,8 +57,9 @@ def upsert_borrower_snapshot(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or session.run_dir(spark, "upsert_borrower_snapshot")
     path, glob = _source(spark, data_dir, "borrower_months")
     stream = feed.read_feed(spark, path, schemas.BORROWER_MONTHS, glob, max_files_per_trigger)
-    feed.run([feed.snapshot_query(stream, f"{out}/log", f"{out}/checkpoint")])
-    return feed.read_snapshot(spark, f"{out}/log")
+    table = feed.snapshot_table(spark, f"{out}/table")
+    feed.run([feed.merge_query(stream, table, f"{out}/checkpoint")])
+    return table.read(spark)
 
 
 def stream_debt_burden(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -67,5 +68,6 @@ def stream_debt_burden(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or session.run_dir(spark, "stream_debt_burden")
     path, glob = _source(spark, data_dir, "obligations")
     stream = feed.read_feed(spark, path, schemas.OBLIGATIONS, glob, max_files_per_trigger)
-    feed.run([burden.monthly_totals_query(stream, f"{out}/log", f"{out}/checkpoint")])
-    return burden.read_burden(spark, f"{out}/log", common.panel(spark, data_dir, ["monthly_income"]))
+    table = burden.totals_table(spark, f"{out}/totals")
+    feed.run([burden.monthly_totals_query(stream, table, f"{out}/checkpoint")])
+    return burden.read_burden(table.read(spark), common.panel(spark, data_dir, ["monthly_income"]))

@@ -10,6 +10,8 @@ folder named after the batch id, replacing that folder if the batch is
 replayed after a failure; the published table is the greatest version per key
 across the log.  Together with the checkpoint this gives exactly-once results
 under restarts and any split into micro-batches.
+
+The borrower snapshot is a keyed table that each batch is merged into.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lendscope import schemas
 from lendscope.operators import binning, cohorts
 from lendscope.sources.panel import KEY, VERSION_ORDER, invalid_reason, latest_version, nan_to_null
+from lendscope.streaming.keyed_table import KeyedTable
 
 SNAPSHOT_ORDER = ["month_offset", *VERSION_ORDER]
 
@@ -69,14 +72,17 @@ def clean_panel_query(stream: DataFrame, log_dir: str, checkpoint: str,
                 .trigger(availableNow=True).start())
 
 
-def snapshot_query(stream: DataFrame, log_dir: str, checkpoint: str) -> StreamingQuery:
-    """Best row per borrower: latest month, then latest load and the tie rule."""
+def snapshot_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The latest clean month of every borrower: latest month, then latest load and the tie rule."""
+    return KeyedTable(spark, folder, schemas.BORROWER_MONTHS, ["entity_id"], SNAPSHOT_ORDER)
+
+
+def merge_query(stream: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
+    """Merge every batch's valid feed rows into ``table``; the stream itself keeps no state."""
     valid = nan_to_null(stream.where(invalid_reason().isNull()).select(*schemas.PANEL_COLUMNS))
-    best = _best_version(valid, ["entity_id"], SNAPSHOT_ORDER)
-    return (best.writeStream.outputMode("update")
-                .option("checkpointLocation", checkpoint)
-                .foreachBatch(log_writer(log_dir))
-                .trigger(availableNow=True).start())
+    return (valid.writeStream.option("checkpointLocation", checkpoint)
+                 .foreachBatch(lambda batch, _: table.merge(batch))
+                 .trigger(availableNow=True).start())
 
 
 def read_log(spark: SparkSession, log_dir: str, key: list[str], order: list[str],
@@ -90,10 +96,6 @@ def read_clean_panel(spark: SparkSession, log_dir: str) -> DataFrame:
     return read_log(spark, log_dir, KEY, VERSION_ORDER, schemas.PANEL_COLUMNS)
 
 
-def read_snapshot(spark: SparkSession, log_dir: str) -> DataFrame:
-    return read_log(spark, log_dir, ["entity_id"], SNAPSHOT_ORDER, schemas.PANEL_COLUMNS)
-
-
 def woe_cohort_transform(bins: dict[str, list[binning.Bin]], centres: dict[int, list[float]],
                          features: list[str]):
     """Batch function adding the stored-scorecard WoE columns and cohort."""
