@@ -93,3 +93,10 @@ def test_audit_counts_equal_the_direct_counts(spark):
     invalid = panel.split_valid(df)[1].count()
     audited = panel.audit_counts(panel.audited_clean_panel(df), invalid).first()
     assert audited.asDict() == panel.dedup_counts(df).first().asDict()
+
+
+def test_views_in_time_are_dealt_by_feed_rows(spark, monkeypatch):
+    monkeypatch.setattr(panel, "VIEW_ROWS", 10)
+    versions = panel.versions_in_time(frame(spark, [row(i, 0) for i in range(40)]), 2)
+    assert versions.rdd.getNumPartitions() == 4
+    assert versions.count() == 40
