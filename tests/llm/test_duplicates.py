@@ -3,9 +3,12 @@
 import random
 import re
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
+from lendscope import session
+from lendscope.llm import line_dedup
 from lendscope.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from lendscope.llm.line_dedup import similar_lines
 from lendscope.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -137,3 +140,19 @@ def test_line_classes_match_brute_force(spark):
     linked = {n: [b if a == n else a for a, b in links if n in (a, b)] for n in lines}
     assert {(r.doc_id, r.line): (r.links, r.kept) for r in result} \
         == {n: (len(others), all(n < m for m in others)) for n, others in linked.items()}
+
+
+def test_near_copies_are_counted_in_room_for_their_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "GROUP_ROWS", 100)
+    shared = Path(session.shared_dir(spark).replace("file:", ""))
+    session.ship_package(spark)
+
+    def stored():
+        return sum(f.stat().st_size for f in shared.rglob("*") if f.is_file())
+
+    before = stored()
+    common = " ".join(f"w{k}" for k in range(30))
+    found = similar_lines(table(spark, [(i, f"{common} only{i}") for i in range(400)])).collect()
+    assert {(r.first_id, r.class_size, r.links, r.kept) for r in found} == {(0, 400, 399, False), (0, 400, 399, True)}
+    assert [r.doc_id for r in found if r.kept] == [0]
+    assert stored() - before < 1_000_000  # a table of all 79,800 pairs takes more
