@@ -2,10 +2,11 @@
 
 A line is the set of its lower-case words, ordered from rare to common.  Two
 lines of Jaccard similarity t share a word in their prefixes, the first
-n - ceil(t n) + 1 words.  Lengths, the places of the shared word and a 64-bit
-parity map of the words rule out most pairs that share one; the others are
-verified exactly.  Equal sets are compared once and count as many times as they
-occur.  A line is to be removed if an earlier line is similar to it.
+n - ceil(t n) + 1 words.  Lengths, the places of the shared word, the words just
+before it and 64-bit parity maps of the words from it on rule out most pairs that
+share one or meet again; the others are verified exactly.  Equal sets are compared
+once and count as many times as they occur.  A line is to be removed if an earlier
+line is similar to it.
 
 Pairs are verified where their first shared word brings them together, and only
 their totals leave that place: a large group of near copies takes time for its
@@ -35,11 +36,16 @@ from lendscope.sources.tables import read_table
 
 SIMILARITY = 0.8
 SLOTS = 1 << 21
+COUNT_ROW = 1 << 12
 FILTER_BITS = 1 << 27
 GROUP_ROWS = 4096  # sets of one shared word that are compared with each other in one piece
+FREQUENT = 1 << 16  # lines of a word beyond which all similar sets meet at it, not only those that it is the first for
 PAIR_WORDS = 1 << 21  # words of the pairs that are verified at once
 _NEWLINE = 10
 _LINE = "doc long, line int, id long, members array<int>"
+_COUNTS = "at int, n array<int>"
+_PREFIX = ("bucket long not null, id long not null, size int not null, place int not null, previous int, "
+           "bits long not null")
 _LINKS = "id long, lead long, others long, none boolean, doc long, line int"
 
 
@@ -54,8 +60,20 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(SLOTS, np.int64)
     for batch in batches:
         counts += np.bincount(_members(batch)[0] % SLOTS, minlength=SLOTS)
-    slot = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts[slot])], names=["slot", "n"])
+    yield _count_rows(np.arange(SLOTS // COUNT_ROW), counts)
+
+
+def _count_rows(at: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Counts of consecutive slots, ``COUNT_ROW`` of them in a row."""
+    ends = np.arange(0, len(counts) + 1, COUNT_ROW, dtype=np.int32)
+    counts = pa.array(np.minimum(counts, 2 ** 31 - 1).astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), counts)],
+                                      names=["at", "n"])
+
+
+def _sum_counts(rows: pa.Table) -> pa.Table:
+    counts = pc.list_flatten(rows["n"]).to_numpy().reshape(-1, COUNT_ROW)
+    return pa.Table.from_batches([_count_rows(rows["at"][:1].to_numpy(), counts.sum(axis=0, dtype=np.int64))])
 
 
 def _line_sets(words: Words, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,12 +83,13 @@ def _line_sets(words: Words, texts: list[str]) -> tuple[np.ndarray, np.ndarray,
         own = slice(words.first[d], words.first[d + 1])
         breaks = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == _NEWLINE)
         line[own] = np.searchsorted(breaks, words.start[own])
-    word = (words.hash >> np.uint64(32)).astype(np.int64)
-    order = np.lexsort((word, line, words.doc))
-    doc, line, word = words.doc[order], line[order], word[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (line[1:] != line[:-1]) | (word[1:] != word[:-1])
-    return doc[new], line[new], word[new]
+    head = np.ones(len(line), bool)
+    head[1:] = (words.doc[1:] != words.doc[:-1]) | (line[1:] != line[:-1])
+    number = np.cumsum(head) - 1
+    both = np.sort(number << 32 | (words.hash >> np.uint64(32)).astype(np.int64))
+    both = both[np.append(True, both[1:] != both[:-1])] if len(both) else both
+    number = both >> 32
+    return words.doc[head][number], line[head][number], both & 0xFFFFFFFF
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,57 +111,65 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], counts: np.ndarray, similarity: float) -> Iterator[pa.RecordBatch]:
-    """The prefix words of every set, without words that no other line has."""
+    """The prefix words of every set, without words that no other line has.
+
+    ``bits`` maps the words from the prefix word on, ``previous`` is the word
+    before it; for very frequent words it is left out.
+    """
     for batch in batches:
         batch = batch.take(pa.array(np.unique(batch.column("id").to_numpy(), return_index=True)[1]))
         word, size = _members(batch)
         own = np.repeat(np.arange(len(size)), size)
         first = np.cumsum(size) - size
-        bit = np.uint64(1) << (mix(word.astype(np.uint64)) & np.uint64(63))
-        bits = np.bitwise_xor.reduceat(bit, first) if len(word) else np.zeros(0, np.uint64)
         count = counts[word % SLOTS]
-        order = np.lexsort((word, count, own))
+        order = np.argsort(own << 32 | count, kind="stable")  # the words of a set are stored in order
+        bit = np.uint64(1) << (mix(word[order].astype(np.uint64)) & np.uint64(63))
+        before = np.append(np.uint64(0), np.bitwise_xor.accumulate(bit))  # parities of all words before each place
         place = np.arange(len(word)) - first[own]
         length = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
         chosen = (place < length[own]) & (count[order] > 1)
-        at, own, place = order[chosen], own[chosen], place[chosen]
+        row, own, place = np.flatnonzero(chosen), own[chosen], place[chosen]
+        untold = (place == 0) | (count[order[row]] > FREQUENT)
+        bits = before[row] ^ before[first[own] + size[own]]
         yield pa.RecordBatch.from_arrays([
-            pa.array(word[at]), batch.column("id").take(pa.array(own)), pa.array(size[own].astype(np.int32)),
-            pa.array(place.astype(np.int32)), pa.array(bits[own].view(np.int64))],
-            names=["bucket", "id", "size", "place", "bits"])
+            pa.array(word[order[row]]), batch.column("id").take(pa.array(own)), pa.array(size[own].astype(np.int32)),
+            pa.array(place.astype(np.int32)), pa.array(word[order[row - 1]].astype(np.uint32).view(np.int32), mask=untold),
+            pa.array(bits.view(np.int64))],
+            names=["bucket", "id", "size", "place", "previous", "bits"])
 
 
 def _plausible(similarity: float, a: str, b: str) -> Column:
-    """Whether length, place of the shared word and word maps allow the similarity.
+    """Whether two sets may be similar and share this word as their first one.
 
-    Similar lines pass at the first word that they share: what they share then
-    lies from that word on, so the shorter rest limits it.
+    At the first shared word all words before it differ, and of the others at
+    least as many as their maps do.  Sets that have the same word just before it
+    met there already.
     """
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    least = similarity / (1 + similarity) * (size_a + size_b) - 1e-9  # words that similar sets share
-    most = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
-    differ = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
-    return ((F.least(size_a, size_b) >= similarity * F.greatest(size_a, size_b) - 1e-9) & (most >= least)
-            & (differ <= size_a + size_b - 2 * least))
+    most = (1 - similarity) / (1 + similarity) * (size_a + size_b) + 2e-9  # words that only one of two similar sets has
+    differ = (F.col(f"{a}.place") + F.col(f"{b}.place")
+              + F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))))
+    met = F.coalesce(F.col(f"{a}.previous") == F.col(f"{b}.previous"), F.lit(False))
+    return ((differ <= most) & ~met & (size_a >= similarity * size_b - 1e-9) & (size_b >= similarity * size_a - 1e-9))
 
 
 def _candidates(lines: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
-    """(cell, id, part, place, bits): sets that may be similar to another one with the same prefix word.
+    """(cell, id, part, place, previous, bits): sets that may be similar to another one with the same prefix word.
 
     A cell holds sets of one word.  Those of a frequent word are dealt into
     parts, and every two parts meet in a cell of their own.
     """
     prefixes = lines.select("id", "members").mapInArrow(
-        partial(_prefixes, counts=counts, similarity=similarity), "bucket long, id long, size int, place int, bits long")
+        partial(_prefixes, counts=counts, similarity=similarity), _PREFIX)
     found = (prefixes.alias("one").join(
         prefixes.alias("two"), (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.id") != F.col("two.id"))
-        & _plausible(similarity, "one", "two"), "left_semi").select("bucket", "id", "place", "bits").distinct())
+        & _plausible(similarity, "one", "two"), "left_semi").select("bucket", "id", "place", "previous", "bits").distinct())
     parts = F.ceil(F.count("*").over(Window.partitionBy("bucket")) / GROUP_ROWS)
     dealt = (found.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int")))))
     cell = (F.shiftleft("bucket", 30) + F.shiftleft(F.least("part", "other").cast("long"), 15)
             + F.greatest("part", "other"))
-    return dealt.select(cell.alias("cell"), "id", "part", "place", "bits")
+    return dealt.select(cell.alias("cell"), "id", "part", "place", "previous", "bits")
 
 
 def _members_of(candidates: DataFrame, lines: DataFrame) -> DataFrame:
@@ -232,6 +259,7 @@ def _links(batches: Iterator[pa.RecordBatch], counts: np.ndarray, similarity: fl
     for batch in _whole_cells(batches):
         cell, part, place, n = (batch.column(c).to_numpy() for c in ("cell", "part", "place", "n"))
         bits = batch.column("bits").to_numpy().view(np.uint64)
+        previous = batch.column("previous").cast(pa.float64()).to_numpy(zero_copy_only=False)  # NaN equals nothing
         word, size = _members(batch)
         first = np.cumsum(size) - size
         bucket = cell >> 30
@@ -244,8 +272,8 @@ def _links(batches: Iterator[pa.RecordBatch], counts: np.ndarray, similarity: fl
         for one, two in _pairs(cell):
             total = size[one] + size[two]
             least = similarity / (1 + similarity) * total - 1e-9
-            fits = ((np.minimum(size[one] - place[one], size[two] - place[two]) >= least)
-                    & (np.bitwise_count(bits[one] ^ bits[two]) <= total - 2 * least)
+            fits = ((place[one] + place[two] + np.bitwise_count(bits[one] ^ bits[two]) <= total - 2 * least)
+                    & (previous[one] != previous[two])
                     & (~split[one] | (part[one] != part[two])))
             one, two, total = one[fits], two[fits], total[fits]
             for some in np.split(np.arange(len(one)), np.flatnonzero(np.diff(np.cumsum(total) // PAIR_WORDS)) + 1):
@@ -297,10 +325,11 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                         F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
     texts.mapInArrow(_lines, _LINE).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
-    table = (lines.select("members").mapInArrow(_word_counts, "slot int, n long")
-             .groupBy("slot").agg(F.least(F.sum("n"), F.lit(2 ** 31 - 1)).cast("int").alias("n")).toArrow())
-    counts = np.zeros(SLOTS, np.int32)
-    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
+    table = (lines.select("members").mapInArrow(_word_counts, _COUNTS)
+             .groupBy("at").applyInArrow(_sum_counts, _COUNTS).toArrow())
+    counts = np.zeros((SLOTS // COUNT_ROW, COUNT_ROW), np.int32)
+    counts[table["at"].to_numpy()] = pc.list_flatten(table["n"]).to_numpy().reshape(-1, COUNT_ROW)
+    counts = counts.reshape(-1)
     _candidates(lines, counts, similarity).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
     links = materialize(candidates.join(_members_of(candidates, lines), "id")

@@ -156,3 +156,19 @@ def test_near_copies_are_counted_in_room_for_their_lines(spark, monkeypatch):
     assert {(r.first_id, r.class_size, r.links, r.kept) for r in found} == {(0, 400, 399, False), (0, 400, 399, True)}
     assert [r.doc_id for r in found if r.kept] == [0]
     assert stored() - before < 1_000_000  # a table of all 79,800 pairs takes more
+
+
+def test_near_copies_meet_only_at_their_first_shared_word(spark, monkeypatch):
+    stored = []
+    candidates = line_dedup._candidates
+
+    def counted(*args):
+        found = candidates(*args)
+        stored.append(found.count())
+        return found
+
+    monkeypatch.setattr(line_dedup, "_candidates", counted)
+    common = " ".join(f"w{k}" for k in range(40))
+    found = similar_lines(table(spark, [(i, f"{common} only{i}") for i in range(3)])).collect()
+    assert [r.links for r in found] == [2, 2, 2]
+    assert stored == [3]  # one row a line, though they share all words of their prefixes but one
